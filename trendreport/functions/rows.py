@@ -46,14 +46,20 @@ def size_guard(rows: Column, count: Column, max_rows: int | None, label: Column)
 
 
 def collect_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
-                 max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+                 max_rows: int | None = DEFAULT_MAX_ROWS, keep: Column | None = None) -> DataFrame:
     """One row per ``by`` group with ``_rows``: its lines as positional structs in report order.
 
-    ``columns`` starts with the period; the rest break ties in the order given. With no ``by`` the result is one
-    row for the whole table, holding an empty array when the table is empty.
+    ``columns`` starts with the period; the rest break ties in the order given. ``keep`` selects the lines that
+    enter the rows while every group of ``df`` still gets a row, with an empty array when none is kept; that keeps
+    groups without kept lines in one pass, with no join back. With no ``by`` the result is one row for the table.
     """
     grouped = df.groupBy(*[col(b) for b in by]) if by else df.groupBy()
-    agg = grouped.agg(F.collect_list(line_struct(columns)).alias(ROWS), F.count(F.lit(1)).alias(ROW_COUNT))
+    line = line_struct(columns)
+    if keep is None:
+        agg = grouped.agg(F.collect_list(line).alias(ROWS), F.count(F.lit(1)).alias(ROW_COUNT))
+    else:
+        agg = grouped.agg(F.collect_list(F.when(keep, line)).alias(ROWS),
+                          F.count(F.when(keep, F.lit(1))).alias(ROW_COUNT))
     label = F.to_json(F.struct(*[col(b) for b in by])) if by else F.lit("the table")
     return agg.select(*[col(b) for b in by],
                       size_guard(F.sort_array(F.col(ROWS)), F.col(ROW_COUNT), max_rows, label).alias(ROWS))
