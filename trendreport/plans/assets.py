@@ -280,3 +280,119 @@ def car_loan_report(spark: SparkSession, folder: str, start: str = DEFAULT_START
 def pool_rollover_report(spark: SparkSession, folder: str, start: str = DEFAULT_START) -> DataFrame:
     """One report per readable pool asset: its table, band lines and per-period band bars."""
     return asset_reports(_read(spark, folder), POOL, start)
+
+
+# -- reference SQL -------------------------------------------------------------------------------------------------
+# Standard SQL over the same tables, registered as views under their table names. Text compares in code-point order.
+
+DATASET_NAME_SQL = "regexp_extract(regexp_replace(a.file_url, '/+$', ''), '[^/]*$')"
+
+HOME_CSV_SCAN_SQL = f"""
+SELECT h.asset_id, {DATASET_NAME_SQL} AS dataset_name, h.Year, h.Count, h.Max, h.Min, h.Note
+FROM home_loan_figures h JOIN monitor_assets a ON a.asset_id = h.asset_id
+WHERE a.file_format IS DISTINCT FROM 'JSON'
+"""
+
+DATASET_NAMES_SQL = f"""
+WITH n AS (SELECT a.asset_id, a.file_format, {DATASET_NAME_SQL} AS dataset_name FROM monitor_assets a)
+SELECT asset_id, dataset_name, dataset_name NOT IN ('', '.', '..') AS name_ok,
+       file_format IS DISTINCT FROM 'JSON' AS readable,
+       count(*) OVER (PARTITION BY dataset_name) AS name_share
+FROM n
+"""
+
+HOME_PERIOD_FILTER_SQL = "SELECT * FROM home_loan_figures WHERE Year > '2018'"
+
+POOL_PERIOD_LOOKUP_SQL = "SELECT * FROM pool_rollover_figures WHERE year = '2019'"
+
+POOL_BAND_PROJECTION_SQL = """
+SELECT asset_id, year, rollover_le5pct, rollover_le10pct, rollover_le15pct, rollover_le25pct, rollover_gt25pct
+FROM pool_rollover_figures
+"""
+
+HOME_ORDER_SQL = "Year NULLS FIRST, Count NULLS FIRST, Max NULLS FIRST, Min NULLS FIRST, Note NULLS FIRST"
+CAR_ORDER_SQL = "Year NULLS FIRST, Count NULLS FIRST, Note NULLS FIRST"
+BAND_ORDER_SQL = ("rollover_le5pct NULLS FIRST, rollover_le10pct NULLS FIRST, rollover_le15pct NULLS FIRST, "
+                  "rollover_le25pct NULLS FIRST, rollover_gt25pct NULLS FIRST")
+POOL_ORDER_SQL = "year NULLS FIRST, " + BAND_ORDER_SQL
+
+HOME_PERIOD_SORT_SQL = f"""
+SELECT asset_id, CAST(row_number() OVER (PARTITION BY asset_id ORDER BY {HOME_ORDER_SQL}) - 1 AS INTEGER) AS pos,
+       Year, Count, Max, Min, Note
+FROM home_loan_figures WHERE Year > '2018'
+"""
+
+POOL_FIRST_PER_PERIOD_SQL = f"""
+SELECT asset_id, year, rollover_le5pct, rollover_le10pct, rollover_le15pct, rollover_le25pct, rollover_gt25pct
+FROM (SELECT *, row_number() OVER (PARTITION BY asset_id, year ORDER BY {BAND_ORDER_SQL}) AS rn
+      FROM pool_rollover_figures WHERE year > '2018')
+WHERE rn = 1
+"""
+
+CAR_COLLECT_SERIES_SQL = f"""
+SELECT asset_id,
+       coalesce(list(Count ORDER BY {CAR_ORDER_SQL}) FILTER (WHERE Year > '2018'), []::VARCHAR[]) AS counts,
+       coalesce(list(Year ORDER BY {CAR_ORDER_SQL}) FILTER (WHERE Year > '2018'), []::VARCHAR[]) AS periods
+FROM car_loan_figures GROUP BY asset_id
+"""
+
+POOL_COLLECT_POINTS_SQL = " UNION ALL ".join(f"""
+SELECT asset_id, '{band}' AS band,
+       coalesce(list([year, {band}] ORDER BY {POOL_ORDER_SQL}) FILTER (WHERE year > '2018'),
+                []::VARCHAR[][]) AS points
+FROM pool_rollover_figures GROUP BY asset_id""" for band in BAND_COLUMNS)
+
+
+def _home_list(expr: str) -> str:
+    return f"coalesce(list({expr} ORDER BY {HOME_ORDER_SQL}) FILTER (WHERE Year > '2018'), []::VARCHAR[])"
+
+
+HOME_BAR_SECTION_SQL = f"""
+SELECT asset_id, '' AS title, '' AS x_axis_label, '' AS y_axis_label, false AS rotated,
+       struct_pack(Count := {_home_list('Count')}, Max := {_home_list('Max')}, Min := {_home_list('Min')}) AS data,
+       {_home_list('Year')} AS categories
+FROM home_loan_figures GROUP BY asset_id
+"""
+
+HOME_LINE_SECTION_SQL = f"""
+SELECT asset_id, '' AS title, '' AS x_axis_label, '' AS y_axis_label,
+       struct_pack(Count := coalesce(list([Year, Count] ORDER BY {HOME_ORDER_SQL}) FILTER (WHERE Year > '2018'),
+                                     []::VARCHAR[][])) AS data
+FROM home_loan_figures GROUP BY asset_id
+"""
+
+HOME_RANGE_BARS_SQL = f"""
+SELECT h.asset_id, any_value({DATASET_NAME_SQL}) || '_bar_graph' AS section_key, any_value({DATASET_NAME_SQL}) AS title,
+       'Year' AS x_axis_label, 'Values' AS y_axis_label, true AS rotated,
+       struct_pack(max := {_home_list('Max')}, min := {_home_list('Min')}) AS data, {_home_list('Year')} AS categories
+FROM home_loan_figures h LEFT JOIN monitor_assets a ON a.asset_id = h.asset_id GROUP BY h.asset_id
+"""
+
+COUNT_BARS_SQL = " UNION ALL ".join(f"""
+SELECT '{kind}' AS kind, h.asset_id, any_value({DATASET_NAME_SQL}) || '_count_x_year' AS section_key,
+       any_value({DATASET_NAME_SQL}) AS title, 'Year' AS x_axis_label, 'Values' AS y_axis_label, false AS rotated,
+       struct_pack(count := coalesce(list(Count ORDER BY {order}) FILTER (WHERE Year > '2018'), []::VARCHAR[])) AS data,
+       coalesce(list(Year ORDER BY {order}) FILTER (WHERE Year > '2018'), []::VARCHAR[]) AS categories
+FROM {table} h LEFT JOIN monitor_assets a ON a.asset_id = h.asset_id GROUP BY h.asset_id"""
+    for kind, table, order in (("home", "home_loan_figures", HOME_ORDER_SQL), ("car", "car_loan_figures", CAR_ORDER_SQL)))
+
+
+def _pool_points(band: str) -> str:
+    return (f"coalesce(list([year, {band}] ORDER BY {POOL_ORDER_SQL}) FILTER (WHERE year > '2018'), "
+            "[]::VARCHAR[][])")
+
+
+POOL_BAND_LINES_SQL = f"""
+SELECT p.asset_id, any_value({DATASET_NAME_SQL}) || '_line' AS section_key, any_value({DATASET_NAME_SQL}) AS title,
+       'Year' AS x_axis_label, 'Values' AS y_axis_label,
+       struct_pack({', '.join(f'{b} := {_pool_points(b)}' for b in BAND_COLUMNS)}) AS data
+FROM pool_rollover_figures p LEFT JOIN monitor_assets a ON a.asset_id = p.asset_id GROUP BY p.asset_id
+"""
+
+AUTO_SECTIONS_SQL = " UNION ALL ".join(f"""
+SELECT f.asset_id, '{kind}' AS kind,
+       [{', '.join(f"{DATASET_NAME_SQL} || '{suffix}'" for suffix in suffixes)}] AS section_keys
+FROM (SELECT DISTINCT asset_id FROM {table}) f LEFT JOIN monitor_assets a ON a.asset_id = f.asset_id"""
+    for kind, table, suffixes in (("home", "home_loan_figures", ("", "_bar_graph", "_count_x_year")),
+                                  ("car", "car_loan_figures", ("", "_count_x_year")),
+                                  ("pool", "pool_rollover_figures", ("", "_line", "_vertical_bar"))))

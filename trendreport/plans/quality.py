@@ -81,3 +81,59 @@ def assert_section_sizes(sizes: DataFrame, shown: int = 20) -> None:
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind and asset, lines delivered after a line of a later period."""
     return per_kind(load_tables(spark, folder), quality.late_lines)
+
+
+# -- reference SQL -------------------------------------------------------------------------------------------------
+# Standard SQL over the same tables, registered as views under their table names. Text compares in code-point order.
+
+FIGURE_TABLES_SQL = (("home", "home_loan_figures", "Year"), ("car", "car_loan_figures", "Year"),
+                     ("pool", "pool_rollover_figures", "year"))
+
+
+def _over_kinds(template: str) -> str:
+    return " UNION ALL ".join(template.format(kind=k, table=t, year=y) for k, t, y in FIGURE_TABLES_SQL)
+
+
+NONYEAR_PERIODS_SQL = _over_kinds("""
+SELECT '{kind}' AS kind, asset_id, {year} AS Year, count(*) AS line_count, coalesce({year} > '2018', false) AS kept
+FROM {table} WHERE {year} IS NULL OR NOT regexp_full_match({year}, '[0-9]{{4}}') GROUP BY asset_id, {year}""")
+
+FILTER_DISAGREEMENTS_SQL = f"""
+SELECT * FROM ({_over_kinds('''
+SELECT '{kind}' AS kind, asset_id, {year} AS Year, coalesce({year} > '2018', false) AS text_kept,
+       coalesce(regexp_full_match(trim({year}), '[0-9]+')
+                AND (length(ltrim(trim({year}), '0')) > 4
+                     OR (length(ltrim(trim({year}), '0')) = 4 AND ltrim(trim({year}), '0') > '2018')), false)
+           AS number_kept,
+       count(*) AS line_count
+FROM {table} GROUP BY asset_id, {year}''')}) WHERE text_kept <> number_kept
+"""
+
+HOME_PERIOD_TIES_SQL = """
+SELECT asset_id, Year, sum(n)::BIGINT AS line_count, count(*) AS distinct_count
+FROM (SELECT asset_id, Year, Count, Max, Min, Note, count(*) AS n FROM home_loan_figures WHERE Year > '2018'
+      GROUP BY asset_id, Year, Count, Max, Min, Note)
+GROUP BY asset_id, Year HAVING sum(n) >= 2
+"""
+
+REPEATED_LINES_SQL = _over_kinds("""
+SELECT '{kind}' AS kind, asset_id, sum(n)::BIGINT AS line_count, (sum(n) - count(*))::BIGINT AS repeat_count
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY asset_id HAVING sum(n) > count(*)""")
+
+EMPTY_SECTIONS_SQL = _over_kinds("""
+SELECT '{kind}' AS kind, asset_id, count(*) AS line_count FROM {table} GROUP BY asset_id
+HAVING count(*) FILTER (WHERE {year} > '2018') = 0""")
+
+SECTION_SIZE_CHECK_SQL = _over_kinds("""
+SELECT '{kind}' AS kind, asset_id, count(*) FILTER (WHERE {year} > '2018') AS kept_lines,
+       count(*) FILTER (WHERE {year} > '2018') > 100000 AS over_limit
+FROM {table} GROUP BY asset_id""")
+
+LATE_LINES_SQL = _over_kinds("""
+SELECT '{kind}' AS kind, asset_id, count(*) AS line_count, count(*) FILTER (WHERE late) AS late_count,
+       min(delivered_at) FILTER (WHERE late) AS first_late_at
+FROM (SELECT asset_id, delivered_at,
+             coalesce({year} < max({year}) OVER (PARTITION BY asset_id ORDER BY delivered_at
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING), false) AS late
+      FROM {table})
+GROUP BY asset_id HAVING count(*) FILTER (WHERE late) > 0""")
