@@ -22,7 +22,8 @@ from trendreport.functions.names import col, dataset_name, name_ok, readable
 from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators import reshape, sections
 from trendreport.operators.periods import after, first_per_period, number_in_order, period_lookup, project_columns
-from trendreport.plans.report import choose_sections, report_fragment, section_keys, single_report
+from trendreport.plans.report import (choose_sections, first_in_period_sql, report_fragment, report_json_sql, section_keys,
+                                       single_report)
 from trendreport.sources.tables import MonitorTables, load_tables
 
 # The start period of the standard monitoring reports: lines of later periods are reported.
@@ -396,3 +397,19 @@ FROM (SELECT DISTINCT asset_id FROM {table}) f LEFT JOIN monitor_assets a ON a.a
     for kind, table, suffixes in (("home", "home_loan_figures", ("", "_bar_graph", "_count_x_year")),
                                   ("car", "car_loan_figures", ("", "_count_x_year")),
                                   ("pool", "pool_rollover_figures", ("", "_line", "_vertical_bar"))))
+
+
+def _asset_report_sql(kind: str, table: str, period: str) -> str:
+    return f"""
+SELECT asset_id, {report_json_sql(kind)}::VARCHAR AS report
+FROM (SELECT f.*, {DATASET_NAME_SQL} AS N, coalesce(f.{period} > '2018', false) AS keep,
+             {first_in_period_sql(kind, 'f.asset_id, f.' + period + " > '2018'")} AS first_in_period
+      FROM {table} f JOIN monitor_assets a ON a.asset_id = f.asset_id
+      WHERE a.file_format IS DISTINCT FROM 'JSON')
+GROUP BY asset_id, N
+"""
+
+
+HOME_LOAN_REPORT_SQL = _asset_report_sql("home", "home_loan_figures", "Year")
+CAR_LOAN_REPORT_SQL = _asset_report_sql("car", "car_loan_figures", "Year")
+POOL_ROLLOVER_REPORT_SQL = _asset_report_sql("pool", "pool_rollover_figures", "year")

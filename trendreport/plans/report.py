@@ -102,3 +102,70 @@ def wrap_report(fragments: Column) -> Column:
 
 def single_report(fragment: Column) -> Column:
     return F.concat(F.lit("{"), fragment, F.lit("}"))
+
+
+# -- reference SQL -------------------------------------------------------------------------------------------------
+# The ``json_object`` expression of one file's report sections, in standard SQL over a figure table. It expects the
+# columns ``N`` (dataset name), ``keep`` (the line is after the start) and, for pool files, ``first_in_period`` (the
+# line is the first of its period in band order), plus the stored cell columns; it aggregates one group per report.
+
+HOME_CELLS_SQL = (("Year", "Year"), ("Count", "Count"), ("Max", "Max"), ("Min", "Min"), ("Note", "Note"))
+CAR_CELLS_SQL = (("Year", "Year"), ("Count", "Count"), ("Note", "Note"))
+POOL_CELLS_SQL = (("Year", "year"),) + tuple(zip(BAND_LABELS, ("rollover_le5pct", "rollover_le10pct",
+                                                               "rollover_le15pct", "rollover_le25pct",
+                                                               "rollover_gt25pct")))
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _order_sql(cells) -> str:
+    return ", ".join(f"{c} NULLS FIRST" for _, c in cells)
+
+
+def _list_sql(expr: str, cells, element_type: str = "VARCHAR[]", where: str = "keep") -> str:
+    return f"coalesce(list({expr} ORDER BY {_order_sql(cells)}) FILTER (WHERE {where}), []::{element_type})"
+
+
+def _envelope_sql(rotated: bool | None, data: str, categories: str | None) -> str:
+    parts = ["'title', N", "'x_axis_label', 'Year'", "'y_axis_label', 'Values'"]
+    if rotated is not None:
+        parts.append(f"'rotated', {'true' if rotated else 'false'}")
+    parts.append(f"'data', {data}")
+    if categories is not None:
+        parts.append(f"'categories', {categories}")
+    return "json_object(" + ", ".join(parts) + ")"
+
+
+def report_json_sql(kind: str) -> str:
+    """The report of one file of ``kind`` (``home``, ``car`` or ``pool``) as a SQL ``json_object`` aggregate."""
+    cells = {"home": HOME_CELLS_SQL, "car": CAR_CELLS_SQL, "pool": POOL_CELLS_SQL}[kind]
+    period = cells[0][1]
+    record = "json_object(" + ", ".join(f"{_sql_text(label)}, {c}" for label, c in cells) + ")"
+    parts = [f"N, {_list_sql(record, cells, 'JSON[]')}"]
+    years = _list_sql(period, cells)
+    if kind == "home":
+        data = f"json_object('max', {_list_sql('Max', cells)}, 'min', {_list_sql('Min', cells)})"
+        parts.append(f"N || '_bar_graph', {_envelope_sql(True, data, years)}")
+    if kind in ("home", "car"):
+        data = f"json_object('count', {_list_sql('Count', cells)})"
+        parts.append(f"N || '_count_x_year', {_envelope_sql(False, data, years)}")
+    if kind == "pool":
+        series = ", ".join(f"{_sql_text(label)}, {_list_sql(f'[{period}, {c}]', cells, 'VARCHAR[][]')}"
+                           for label, c in cells[1:])
+        parts.append(f"N || '_line', {_envelope_sql(None, f'json_object({series})', None)}")
+        bands = "[" + ", ".join(c for _, c in cells[1:]) + "]"
+        entries = (f"list(struct_pack(k := {period}, v := {bands}) ORDER BY {period}) "
+                   "FILTER (WHERE keep AND first_in_period)")
+        data = f"coalesce(map_from_entries({entries}), MAP {{}}::MAP(VARCHAR, VARCHAR[]))"
+        labels = "[" + ", ".join(_sql_text(label) for label, _ in cells[1:]) + "]"
+        parts.append(f"N || '_vertical_bar', {_envelope_sql(False, data, labels)}")
+    return "json_object(" + ", ".join(parts) + ")"
+
+
+def first_in_period_sql(kind: str, group: str) -> str:
+    """Whether a pool line is the first of its period within ``group`` in band order (true for other kinds)."""
+    if kind != "pool":
+        return "true"
+    return (f"row_number() OVER (PARTITION BY {group}, year ORDER BY {_order_sql(POOL_CELLS_SQL[1:])}) = 1")

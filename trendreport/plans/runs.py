@@ -23,7 +23,7 @@ from trendreport.functions.names import col, trim_slashes
 from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators.periods import after
 from trendreport.plans.assets import asset_kinds, catalog
-from trendreport.plans.report import choose_sections, report_fragment, wrap_report
+from trendreport.plans.report import choose_sections, first_in_period_sql, report_fragment, report_json_sql, wrap_report
 from trendreport.sources.tables import MonitorTables, load_tables
 
 # Refusal reasons of a run request, in the order they are checked; the first that applies is reported.
@@ -384,3 +384,27 @@ SELECT f.output_url, f.run_id, count(x.delivered_at) > 0 AS stale, count(x.deliv
        max(x.delivered_at) AS last_delivered_at
 FROM ({FINAL_REPORT_RUNS_SQL}) f LEFT JOIN fresh x ON x.output_url = f.output_url GROUP BY f.output_url, f.run_id
 """
+
+
+def _run_reports_sql(as_of: bool, where: str = "true") -> str:
+    cutoff = " AND f.delivered_at <= i.requested_at" if as_of else ""
+    fragments = []
+    for kind, table, period in (("home", "home_loan_figures", "Year"), ("car", "car_loan_figures", "Year"),
+                                ("pool", "pool_rollover_figures", "year")):
+        fragments.append(f"""
+SELECT run_id, pos, {report_json_sql(kind)}::VARCHAR AS fragment
+FROM (SELECT *, {first_in_period_sql(kind, 'run_id, pos, keep')} AS first_in_period
+      FROM (SELECT i.run_id, i.pos, i.dataset_name AS N, f.*,
+                   coalesce(f.{period} > i.start_date{cutoff}, false) AS keep
+            FROM inputs i JOIN {table} f ON f.asset_id = i.asset_id WHERE i.kind = '{kind}'))
+GROUP BY run_id, pos, N""")
+    return f"""
+WITH inputs AS ({ACCEPTED_INPUTS_SQL} WHERE {where})
+SELECT run_id, '{{' || string_agg(substr(fragment, 2, length(fragment) - 2), ',' ORDER BY pos) || '}}' AS report
+FROM ({' UNION ALL '.join(fragments)}) GROUP BY run_id
+"""
+
+
+MONITOR_SCORE_SQL = _run_reports_sql(as_of=False)
+MONITOR_METRICS_ENTRY_SQL = _run_reports_sql(as_of=False, where="r.entry = 'metrics'")
+RUN_REPORTS_AS_REQUESTED_SQL = _run_reports_sql(as_of=True)
