@@ -17,12 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendreport.functions.kinds import BAND_COLUMNS, CAR, HOME, KINDS, PERIOD, POOL, Kind
+from trendreport.functions.kinds import BAND_COLUMNS, BAND_LABELS, CAR, HOME, KINDS, PERIOD, POOL, Kind
 from trendreport.functions.names import col, dataset_name, name_ok, readable
 from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators import reshape, sections
 from trendreport.operators.periods import after, first_per_period, number_in_order, period_lookup, project_columns
-from trendreport.plans.report import (choose_sections, first_in_period_sql, report_fragment, report_json_sql, section_keys,
+from trendreport.plans.report import (CAR_CELLS_SQL, HOME_CELLS_SQL, POOL_CELLS_SQL, choose_sections, first_in_period_sql,
+                                       report_fragment, report_json_sql, section_keys,
                                        single_report)
 from trendreport.sources.tables import MonitorTables, load_tables
 
@@ -413,3 +414,41 @@ GROUP BY asset_id, N
 HOME_LOAN_REPORT_SQL = _asset_report_sql("home", "home_loan_figures", "Year")
 CAR_LOAN_REPORT_SQL = _asset_report_sql("car", "car_loan_figures", "Year")
 POOL_ROLLOVER_REPORT_SQL = _asset_report_sql("pool", "pool_rollover_figures", "year")
+
+
+def _records_sql(cells, where: str) -> str:
+    record = "MAP {" + ", ".join(f"'{label}': {c}" for label, c in cells) + "}"
+    order = ", ".join(f"{c} NULLS FIRST" for _, c in cells)
+    return f"coalesce(list({record} ORDER BY {order}) FILTER (WHERE {where}), [])"
+
+
+HOME_COLLECT_RECORDS_SQL = f"""
+SELECT asset_id, {_records_sql(HOME_CELLS_SQL, "Year > '2018'")} AS records FROM home_loan_figures GROUP BY asset_id
+"""
+
+TABLE_SECTIONS_SQL = " UNION ALL ".join(f"""
+SELECT f.asset_id, '{kind}' AS kind, any_value({DATASET_NAME_SQL}) AS section_key,
+       {_records_sql(cells, f"f.{cells[0][1]} > '2018'")} AS records
+FROM {table} f LEFT JOIN monitor_assets a ON a.asset_id = f.asset_id GROUP BY f.asset_id"""
+    for kind, table, cells in (("home", "home_loan_figures", HOME_CELLS_SQL), ("car", "car_loan_figures", CAR_CELLS_SQL),
+                               ("pool", "pool_rollover_figures", POOL_CELLS_SQL)))
+
+_POOL_PERIODS_SQL = f"""
+coalesce(map_from_entries(list(struct_pack(k := year, v := [{', '.join(BAND_COLUMNS)}]) ORDER BY year)
+                          FILTER (WHERE keep AND first_in_period)), MAP {{}}::MAP(VARCHAR, VARCHAR[]))"""
+
+_POOL_FIRSTS_SQL = f"""
+SELECT f.*, coalesce(f.year > '2018', false) AS keep,
+       {first_in_period_sql('pool', "f.asset_id, f.year > '2018'")} AS first_in_period
+FROM pool_rollover_figures f"""
+
+POOL_TRANSPOSE_PERIODS_SQL = f"""
+SELECT asset_id, {_POOL_PERIODS_SQL} AS periods FROM ({_POOL_FIRSTS_SQL}) GROUP BY asset_id
+"""
+
+POOL_BAND_BARS_SQL = f"""
+SELECT p.asset_id, any_value({DATASET_NAME_SQL}) || '_vertical_bar' AS section_key,
+       any_value({DATASET_NAME_SQL}) AS title, 'Year' AS x_axis_label, 'Values' AS y_axis_label, false AS rotated,
+       {_POOL_PERIODS_SQL} AS data, [{', '.join(f"'{b}'" for b in BAND_LABELS)}] AS categories
+FROM ({_POOL_FIRSTS_SQL}) p LEFT JOIN monitor_assets a ON a.asset_id = p.asset_id GROUP BY p.asset_id
+"""
