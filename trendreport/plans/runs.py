@@ -24,6 +24,7 @@ from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators.periods import after
 from trendreport.plans.assets import asset_kinds, catalog
 from trendreport.plans.report import choose_sections, first_in_period_sql, report_fragment, report_json_sql, wrap_report
+from trendreport.sources.outputs import write_copies, write_reports
 from trendreport.sources.tables import MonitorTables, load_tables
 
 # Refusal reasons of a run request, in the order they are checked; the first that applies is reported.
@@ -221,6 +222,39 @@ def section_keys(inputs: DataFrame) -> DataFrame:
         "run_id", F.flatten(F.transform("_k", lambda k: k["keys"])).alias("section_keys"))
 
 
+
+def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str) -> None:
+    """Write the files that ``inputs`` (accepted runs) leave behind once they ran in request order.
+
+    Overwrite by overwrite, each copy folder ends up holding the copy of its last writer and each report folder the
+    report of its last run, so only those are computed and written: copies under ``<root>/copies`` keyed by
+    ``output_dir`` and ``dataset_name``, reports under ``<root>/reports`` keyed by ``output_url``. Every written
+    folder is replaced and every other folder under ``root`` is left as it was.
+    """
+    per_folder = inputs.groupBy(trim_slashes(F.col("output_dir")).alias("output_dir"), "dataset_name").agg(
+        _last(["requested_at", "run_id"], ["asset_id", "kind", "start_date"]).alias("_last"))
+    last = per_folder.select("output_dir", "dataset_name",
+                             *[F.col("_last")[c].alias(c) for c in ("asset_id", "kind", "start_date")])
+    for kind in KINDS:
+        targets = last.where(F.col("kind") == kind.name).select("asset_id", "output_dir", "dataset_name", "start_date")
+        lines = tables.file_lines(kind).join(targets, "asset_id").where(after(col(PERIOD), F.col("start_date")))
+        write_copies(lines, f"{root}/copies", ["output_dir", "dataset_name"], kind.labels, kind.labels)
+    final = report_final_state(tables, inputs).select("output_url", "run_id")
+    write_reports(reports(tables, inputs).join(final, "run_id"), f"{root}/reports", "output_url")
+
+
+def serve_runs(tables: MonitorTables, root: str) -> DataFrame:
+    """Validate every run, write the accepted runs' copies and reports under ``root`` and return, per run,
+    ``accepted``, ``reason`` and the ``report`` (null for refused runs)."""
+    inputs = resolved_inputs(tables)
+    checked = validation(tables, inputs)
+    ok = checked.where("accepted").select("run_id")
+    settings = tables.runs.select("run_id", "requested_at", "entry", "start_date", "output_dir", "output_url")
+    accepted = inputs.join(ok, "run_id").join(settings, "run_id")
+    write_run_outputs(tables, accepted, root)
+    return checked.join(reports(tables, accepted), "run_id", "left").select("run_id", "accepted", "reason", "report")
+
+
 # -- queries over a folder of tables -------------------------------------------------------------------------------
 
 def run_inputs(spark: SparkSession, folder: str) -> DataFrame:
