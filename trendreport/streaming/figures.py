@@ -20,9 +20,11 @@ lines of one asset are compared, in delivery order, with the greatest period del
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -201,7 +203,11 @@ def track_late_lines(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
 
 
 def late_line_alerts(lines: DataFrame) -> DataFrame:
-    """Streaming per-asset late-line counts; ``alert`` is true in the batch holding an asset's first late line."""
+    """Streaming per-asset late-line counts; ``alert`` is true in the batch holding an asset's first late line.
+
+    The tracking function is sent to the Python workers by value, so they need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     narrow = lines.select("asset_id", col(PERIOD).alias("period"), "delivered_at")
     return narrow.groupBy("asset_id").applyInPandasWithState(
         track_late_lines, outputStructType=LATE_OUTPUT, stateStructType=LATE_STATE, outputMode="update",
