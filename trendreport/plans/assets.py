@@ -31,14 +31,22 @@ from trendreport.sources.tables import MonitorTables, load_tables
 DEFAULT_START = "2018"
 
 
-def catalog(tables: MonitorTables) -> DataFrame:
-    """One row per registered asset: its dataset name and whether the job accepts its name and format."""
-    a = tables.assets
-    named = a.select("asset_id", "file_url", "file_format", dataset_name(F.col("file_url")).alias("dataset_name"))
+def asset_names(assets: DataFrame) -> DataFrame:
+    """Each registered asset's dataset name and declared format, with whether the job accepts them."""
+    return assets.select("asset_id", "file_url", "file_format", dataset_name(F.col("file_url")).alias("dataset_name"),
+                         name_ok(dataset_name(F.col("file_url"))).alias("name_ok"),
+                         readable(F.col("file_format")).alias("readable"))
+
+
+def catalog(tables: MonitorTables, share: bool = False) -> DataFrame:
+    """One row per registered asset: dataset name, format checks and, with ``share``, ``name_share``, the number
+    of assets with the same name (one grouped count joined back on the name)."""
+    named = asset_names(tables.assets)
+    if not share:
+        return named
     shares = named.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("name_share"))
     return named.join(shares, "dataset_name").select(
-        "asset_id", "file_url", "file_format", "dataset_name", name_ok(F.col("dataset_name")).alias("name_ok"),
-        readable(F.col("file_format")).alias("readable"), "name_share")
+        "asset_id", "file_url", "file_format", "dataset_name", "name_ok", "readable", "name_share")
 
 
 def asset_kinds(tables: MonitorTables) -> DataFrame:
@@ -78,7 +86,8 @@ def _read(spark: SparkSession, folder: str) -> MonitorTables:
 
 def dataset_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered file named by the last segment of its path, with the checks the job applies to it."""
-    return catalog(_read(spark, folder)).select("asset_id", "dataset_name", "name_ok", "readable", "name_share")
+    return catalog(_read(spark, folder), share=True).select("asset_id", "dataset_name", "name_ok", "readable",
+                                                          "name_share")
 
 
 def home_csv_scan(spark: SparkSession, folder: str) -> DataFrame:

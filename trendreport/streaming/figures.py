@@ -35,19 +35,25 @@ from trendreport.functions.rows import ROWS, field, line_struct
 from trendreport.operators import sections
 from trendreport.operators.periods import after
 from trendreport.plans.assets import (BAR_FIELDS, COUNT_BARS_SQL, DEFAULT_START, POOL_BAND_BARS_SQL, TABLE_SECTIONS_SQL,
-                                      catalog)
+                                      asset_names)
 from trendreport.plans.quality import LATE_LINES_SQL
 from trendreport.sources.outputs import fresh_folder
-from trendreport.sources.tables import load_tables
+from trendreport.sources.tables import read_table
 
 PERIOD_KEY = "_period"
 BATCH = "batch_id"
 
 
-def figure_stream(spark: SparkSession, folder: str, kind: Kind, files_per_trigger: int | None = None) -> DataFrame:
-    """The figure table of ``kind`` in ``folder`` as a stream of file-form lines (``asset_id``, cells, delivery)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{kind.table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{kind.table}.parquet")
+def figure_stream(spark: SparkSession, folder: str, kind: Kind, files_per_trigger: int | None = None,
+                  pattern: str | None = None) -> DataFrame:
+    """The figure table of ``kind`` in ``folder`` as a stream of file-form lines (``asset_id``, cells, delivery).
+
+    ``pattern`` selects the table's files in ``folder`` (default: the one file ``<table>.parquet``); files added
+    later that match it are picked up by the running stream.
+    """
+    pattern = pattern or f"{kind.table}.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return kind.as_file(reader.parquet(folder), keep=("asset_id", "delivered_at"))
@@ -98,20 +104,26 @@ def first_lines(lines: DataFrame, start: str) -> DataFrame:
         F.min(F.when(after(col(POOL.labels[0]), start), bands)).alias("_first"))
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_folder(spark, name)
+def _stream_folders(spark: SparkSession, name: str, base: str | None = None) -> tuple[str, str]:
+    """The changelog and checkpoint folders of a stream: under ``base`` to resume it, else under a fresh folder."""
+    base = base or fresh_folder(spark, name)
     return f"{base}/changelog", f"{base}/checkpoint"
 
 
 def _names(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog(load_tables(spark, folder)).select("asset_id", "dataset_name")
+    return asset_names(read_table(spark, folder, "monitor_assets")).select("asset_id", "dataset_name")
 
 
 def stream_rows(spark: SparkSession, folder: str, kind: Kind, start: str = DEFAULT_START,
-                files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the figure lines of ``kind`` through per-period state and return each asset's current rows."""
-    changelog, checkpoint = _stream_folders(spark, f"{kind.name}_stream")
-    state = period_lists(figure_stream(spark, folder, kind, files_per_trigger), kind, start)
+                files_per_trigger: int | None = None, pattern: str | None = None,
+                state_folder: str | None = None) -> DataFrame:
+    """Stream the figure lines of ``kind`` through per-period state and return each asset's current rows.
+
+    With ``state_folder`` the stream keeps its checkpoint and changelog there, so a later call resumes after the
+    files already processed.
+    """
+    changelog, checkpoint = _stream_folders(spark, f"{kind.name}_stream", state_folder)
+    state = period_lists(figure_stream(spark, folder, kind, files_per_trigger, pattern), kind, start)
     run_to_changelog(state, changelog, checkpoint)
     return rows_from_periods(latest(spark, changelog, ["asset_id", PERIOD_KEY]))
 
@@ -135,10 +147,12 @@ def streaming_count_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_band_bars(spark: SparkSession, folder: str, start: str = DEFAULT_START,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None, pattern: str | None = None,
+                        state_folder: str | None = None) -> DataFrame:
     """Every pool asset's per-period band bars, kept current while its lines stream in."""
-    changelog, checkpoint = _stream_folders(spark, "pool_band_stream")
-    run_to_changelog(first_lines(figure_stream(spark, folder, POOL, files_per_trigger), start), changelog, checkpoint)
+    changelog, checkpoint = _stream_folders(spark, "pool_band_stream", state_folder)
+    lines = figure_stream(spark, folder, POOL, files_per_trigger, pattern)
+    run_to_changelog(first_lines(lines, start), changelog, checkpoint)
     firsts = latest(spark, changelog, ["asset_id", PERIOD_KEY])
     entries = F.sort_array(F.collect_list(F.when(
         F.col(PERIOD_KEY).isNotNull(),
@@ -214,12 +228,18 @@ def late_line_alerts(lines: DataFrame) -> DataFrame:
         timeoutConf=GroupStateTimeout.NoTimeout)
 
 
-def streaming_late_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Late-line counts per kind and asset after streaming every figure table, in delivery order per batch."""
+def streaming_late_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                         patterns: dict[str, str] | None = None, state_folder: str | None = None) -> DataFrame:
+    """Late-line counts per kind and asset after streaming every figure table, in delivery order per batch.
+
+    ``patterns`` maps a kind's name to the pattern of its files; ``state_folder`` keeps the streams resumable.
+    """
     parts = []
     for kind in (HOME, CAR, POOL):
-        changelog, checkpoint = _stream_folders(spark, f"{kind.name}_late_stream")
-        run_to_changelog(late_line_alerts(figure_stream(spark, folder, kind, files_per_trigger)), changelog,
+        base = f"{state_folder}/{kind.name}" if state_folder else None
+        changelog, checkpoint = _stream_folders(spark, f"{kind.name}_late_stream", base)
+        pattern = (patterns or {}).get(kind.name)
+        run_to_changelog(late_line_alerts(figure_stream(spark, folder, kind, files_per_trigger, pattern)), changelog,
                          checkpoint)
         current = latest(spark, changelog, ["asset_id"])
         parts.append(current.select(F.lit(kind.name).alias("kind"), "asset_id", "line_count", "late_count",
@@ -227,7 +247,6 @@ def streaming_late_lines(spark: SparkSession, folder: str, files_per_trigger: in
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-
 # -- reference SQL -------------------------------------------------------------------------------------------------
 # Once every line is processed, each streamed result equals its batch form, stated here in standard SQL.
 
