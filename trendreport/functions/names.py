@@ -45,7 +45,7 @@ def name_ok(name: Column) -> Column:
 
 def readable(file_format: Column) -> Column:
     """An input is refused only when its declared format is exactly ``JSON``; null and any other text pass."""
-    return F.coalesce(file_format != F.lit("JSON"), F.lit(True))
+    return file_format.isNull() | (file_format != F.lit("JSON"))
 
 
 def trim_slashes(path: Column) -> Column:

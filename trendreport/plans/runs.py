@@ -15,6 +15,8 @@ The line tables are joined only with the small table of distinct (asset, start)
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators.periods import after
 from trendreport.plans.assets import asset_kinds, catalog
 from trendreport.plans.report import choose_sections, first_in_period_sql, report_fragment, report_json_sql, wrap_report
-from trendreport.sources.outputs import write_copies, write_reports
+from trendreport.sources.outputs import shared_folder, write_copies, write_reports
 from trendreport.sources.tables import MonitorTables, load_tables
 
 # Refusal reasons of a run request, in the order they are checked; the first that applies is reported.
@@ -80,14 +82,22 @@ def validation(tables: MonitorTables, inputs: DataFrame | None = None) -> DataFr
     return r.select("run_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def accepted_inputs(tables: MonitorTables) -> DataFrame:
-    """The inputs of accepted runs with the run's settings: one row per run and position."""
+def accepted_inputs(tables: MonitorTables, materialize: bool = True) -> DataFrame:
+    """The inputs of accepted runs with the run's settings: one row per run and position.
+
+    Every run-level plan starts from this table and uses it several times, so by default it is computed once and
+    checkpointed to the shared checkpoint folder; later plans read it back instead of re-running the validation.
+    """
     inputs = resolved_inputs(tables)
     ok = validation(tables, inputs).where("accepted").select("run_id")
     settings = tables.runs.select("run_id", "requested_at", "entry", "start_date", "output_dir", "output_url")
-    return inputs.join(ok, "run_id").join(settings, "run_id").select(
+    accepted = inputs.join(ok, "run_id").join(settings, "run_id").select(
         "run_id", "pos", "asset_id", "dataset_name", "kind", "file_format", "requested_at", "entry", "start_date",
         "output_dir", "output_url")
+    if not materialize:
+        return accepted
+    shared_folder(accepted.sparkSession)
+    return accepted.checkpoint()
 
 
 def _kind_fragments(tables: MonitorTables, keys: DataFrame, kind: Kind, as_of: bool,
@@ -223,13 +233,15 @@ def section_keys(inputs: DataFrame) -> DataFrame:
 
 
 
-def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str) -> None:
+def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str,
+                      run_reports: DataFrame | None = None) -> None:
     """Write the files that ``inputs`` (accepted runs) leave behind once they ran in request order.
 
     Overwrite by overwrite, each copy folder ends up holding the copy of its last writer and each report folder the
     report of its last run, so only those are computed and written: copies under ``<root>/copies`` keyed by
     ``output_dir`` and ``dataset_name``, reports under ``<root>/reports`` keyed by ``output_url``. Every written
-    folder is replaced and every other folder under ``root`` is left as it was.
+    folder is replaced and every other folder under ``root`` is left as it was. ``run_reports`` (``run_id``,
+    ``report``) supplies reports already computed.
     """
     per_folder = inputs.groupBy(trim_slashes(F.col("output_dir")).alias("output_dir"), "dataset_name").agg(
         _last(["requested_at", "run_id"], ["asset_id", "kind", "start_date"]).alias("_last"))
@@ -240,20 +252,27 @@ def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str) -> No
         lines = tables.file_lines(kind).join(targets, "asset_id").where(after(col(PERIOD), F.col("start_date")))
         write_copies(lines, f"{root}/copies", ["output_dir", "dataset_name"], kind.labels, kind.labels)
     final = report_final_state(tables, inputs).select("output_url", "run_id")
-    write_reports(reports(tables, inputs).join(final, "run_id"), f"{root}/reports", "output_url")
+    run_reports = reports(tables, inputs) if run_reports is None else run_reports.select("run_id", "report")
+    write_reports(run_reports.join(final, "run_id"), f"{root}/reports", "output_url")
 
 
-def serve_runs(tables: MonitorTables, root: str) -> DataFrame:
+def serve_runs(tables: MonitorTables, root: str, results: str | None = None) -> DataFrame:
     """Validate every run, write the accepted runs' copies and reports under ``root`` and return, per run,
-    ``accepted``, ``reason`` and the ``report`` (null for refused runs)."""
-    inputs = resolved_inputs(tables)
-    checked = validation(tables, inputs)
-    ok = checked.where("accepted").select("run_id")
-    settings = tables.runs.select("run_id", "requested_at", "entry", "start_date", "output_dir", "output_url")
-    accepted = inputs.join(ok, "run_id").join(settings, "run_id")
-    write_run_outputs(tables, accepted, root)
-    return checked.join(reports(tables, accepted), "run_id", "left").select("run_id", "accepted", "reason", "report")
+    ``accepted``, ``reason`` and the ``report`` (null for refused runs).
 
+    The outcome is written first (to ``results``, or a fresh folder of the shared checkpoint folder), so the
+    report files are written from it without building any report twice.
+    """
+    spark = tables.runs.sparkSession
+    accepted = accepted_inputs(tables)
+    checked = validation(tables)
+    outcome = checked.join(reports(tables, accepted), "run_id", "left").select("run_id", "accepted", "reason",
+                                                                                "report")
+    results = results or f"{shared_folder(spark)}/served/{uuid.uuid4().hex}"
+    outcome.write.mode("overwrite").parquet(results)
+    written = spark.read.parquet(results)
+    write_run_outputs(tables, accepted, root, written.where("accepted"))
+    return written
 
 # -- queries over a folder of tables -------------------------------------------------------------------------------
 
