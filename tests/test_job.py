@@ -89,7 +89,11 @@ def test_lower_case_json_is_read(spark, scratch):
     outputs = [{"fileUrl": os.path.join(scratch, "report")}]
     report = score(spark, [{"fileUrl": paths["car.csv"], "fileFormat": "json"}], outputs, [],
                    start="2018", output_dir=os.path.join(scratch, "t")).collect()[0]["report"]
-    again = metrics(spark, [{"fileUrl": paths["car.csv"]}], outputs, [],
-                    start="2018", output_dir=os.path.join(scratch, "t")).collect()[0]["report"]
+    # Outputs are never replaced: a second run into the same folders is refused, and runs into new folders.
+    with pytest.raises(ValueError, match="already exist"):
+        metrics(spark, [{"fileUrl": paths["car.csv"]}], outputs, [], start="2018",
+                output_dir=os.path.join(scratch, "t"))
+    again = metrics(spark, [{"fileUrl": paths["car.csv"]}], [{"fileUrl": os.path.join(scratch, "report2")}], [],
+                    start="2018", output_dir=os.path.join(scratch, "t2")).collect()[0]["report"]
     assert json.loads(report) == json.loads(again)
     assert json.loads(report)["car.csv"] == GOLDEN["car.csv"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.made_up import RUNS, figure_lines, write_tables
 from trendreport.functions.kinds import BAND_LABELS, HOME
 from trendreport.plans import assets, copies, runs
+from trendreport.sources import outputs
 from trendreport.sources.tables import load_tables
 
 
@@ -46,18 +47,21 @@ def test_runs_leave_one_copy_per_folder_and_one_report_line(spark, tables_folder
     assert report == ["home.csv", "home.csv_bar_graph", "home.csv_count_x_year", "car.csv", "car.csv_count_x_year",
                       "pool.csv", "pool.csv_line", "pool.csv_vertical_bar"]
     # Runs 1 and 2 write the same report folder; run 2 was requested later, so its report is the one kept.
-    report_files = _files(root, "reports/output_url=*r1/part-*")
+    report_files = _files(root, "version=*/reports/output_url=*r1/part-*")
     assert len(report_files) == 1
     lines = open(report_files[0], encoding="utf-8").read().splitlines()
     assert lines == [outcome[2]["report"]]
-    copy_files = _files(root, "copies/output_dir=*/dataset_name=pool.csv/part-*.csv")
+    copy_files = _files(root, "version=*/copies/output_dir=*/dataset_name=pool.csv/part-*.csv")
     assert copy_files and all(len(_files(os.path.dirname(f), "part-*")) == 1 for f in copy_files)
     header = open(copy_files[0], encoding="utf-8").readline().rstrip("\n")
     assert header == ",".join(["Year", *BAND_LABELS])
     assert os.path.exists(os.path.join(untouched, "part-0.csv"))
     again = {r["run_id"]: r["report"] for r in runs.serve_runs(load_tables(spark, tables_folder), root).collect()}
     assert again == {k: v["report"] for k, v in outcome.items()}
-    assert len(_files(root, "reports/output_url=*r1/part-*")) == 1
+    # The second serve adds a new version folder and leaves the first version's files as they were.
+    versions = _files(root, "version=*")
+    assert len(versions) == 2 and all(os.path.exists(f) for f in report_files + copy_files)
+    assert [len(_files(v, "reports/output_url=*r1/part-*")) for v in versions] == [1, 1]
 
 
 def test_copies_keep_report_order_and_read_back(spark, tables_folder, scratch):
@@ -76,19 +80,23 @@ def test_refresh_rewrites_only_changed_reports(spark, tables_folder, scratch):
     root = os.path.join(scratch, "reports")
     t = load_tables(spark, tables_folder)
     full = copies.refresh_home_reports(t, dt.datetime(1900, 1, 1), root)
-    before = {f: os.path.getmtime(f) for f in _files(root, "asset_id=*/part-*")}
+    before = {f: os.path.getmtime(f) for f in _files(root, "version=*/asset_id=*/part-*")}
     assert len(before) == full.count()
     last = t.home.groupBy("asset_id").agg(F.max("delivered_at").alias("last")).agg(F.min("last")).first()[0]
     since = last + dt.timedelta(microseconds=1)
     changed = {r["asset_id"] for r in copies.changed_assets(t.home, since).collect()}
     rebuilt = copies.refresh_home_reports(t, since, root)
     assert {r["asset_id"] for r in rebuilt.collect()} == changed
-    after = {f: os.path.getmtime(f) for f in _files(root, "asset_id=*/part-*")}
-    kept = [f for f in after if not any(f"asset_id={a}/" in f for a in changed)]
-    assert kept and all(f in before and before[f] == after[f] for f in kept)
+    after = {f: os.path.getmtime(f) for f in _files(root, "version=*/asset_id=*/part-*")}
+    assert all(f in after and after[f] == before[f] for f in before)
+    added = {f.split("asset_id=")[1].split("/")[0] for f in after if f not in before}
+    assert added == {str(a) for a in changed}
     reports = {r["asset_id"]: r["report"] for r in assets.home_loan_report(spark, tables_folder).collect()}
     for r in rebuilt.collect():
         assert json.loads(r["report"]) == json.loads(reports[r["asset_id"]])
+    current = {r["asset_id"]: r["line"] for r in outputs.current_reports(spark, root, "asset_id").collect()}
+    assert current and set(current) == {r["asset_id"] for r in full.collect()}
+    assert all(json.loads(current[a]) == json.loads(reports[a]) for a in current)
 
 
 def test_an_over_size_section_fails_and_names_the_asset(spark, tables_folder):

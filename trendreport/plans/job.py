@@ -5,7 +5,8 @@ and the other columns, and build the sections its columns call for. All inputs'
 order, into one JSON report. Each filtered table is also written as a CSV copy to ``<output_dir>/<dataset name>``.
 
 Everything that can be checked is checked before the first write: the start and output settings, every input's
-format, name and columns, and output paths that would overwrite an input or each other. Section sizes are checked
+format, name and columns, output paths that would overwrite an input or each other, and output folders that
+already exist (outputs are only ever added, never replaced). Section sizes are checked
 while the report is computed, and the report is written first, so an over-size input also leaves nothing behind.
 The caller owns the Spark session; the job never stops it.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators.periods import period_filter, resolve_start
 from trendreport.plans.report import choose_sections, report_fragment, wrap_report
-from trendreport.sources.files import csv_sink, json_sink, named_inputs
+from trendreport.sources.files import csv_sink, existing, json_sink, named_inputs
 
 OUTPUT_DIR_CONF = "spark.outputDir"
 
@@ -84,6 +85,9 @@ def monitor_job(spark: SparkSession, inputs: Sequence[Mapping[str, str]], output
         choose_sections(df.columns)
     copies = {name: f"{output_dir}/{name}" for name in tables}
     _check_paths(inputs, list(copies.values()), report_folder)
+    taken = existing(spark, [report_folder, *copies.values()])
+    if taken:
+        raise ValueError(f"output folders already exist and are never replaced: {taken}")
 
     report = build_report(tables, start, max_rows)
     json_sink(report, report_folder)

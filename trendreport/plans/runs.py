@@ -26,7 +26,7 @@ from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators.periods import after
 from trendreport.plans.assets import asset_kinds, catalog
 from trendreport.plans.report import choose_sections, first_in_period_sql, report_fragment, report_json_sql, wrap_report
-from trendreport.sources.outputs import shared_folder, write_copies, write_reports
+from trendreport.sources.outputs import shared_folder, version_folder, write_copies, write_reports
 from trendreport.sources.tables import MonitorTables, load_tables
 
 # Refusal reasons of a run request, in the order they are checked; the first that applies is reported.
@@ -235,13 +235,12 @@ def section_keys(inputs: DataFrame) -> DataFrame:
 
 def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str,
                       run_reports: DataFrame | None = None) -> None:
-    """Write the files that ``inputs`` (accepted runs) leave behind once they ran in request order.
+    """Write, into the new folder ``root``, the files that ``inputs`` (accepted runs) leave once run in request order.
 
     Overwrite by overwrite, each copy folder ends up holding the copy of its last writer and each report folder the
     report of its last run, so only those are computed and written: copies under ``<root>/copies`` keyed by
-    ``output_dir`` and ``dataset_name``, reports under ``<root>/reports`` keyed by ``output_url``. Every written
-    folder is replaced and every other folder under ``root`` is left as it was. ``run_reports`` (``run_id``,
-    ``report``) supplies reports already computed.
+    ``output_dir`` and ``dataset_name``, reports under ``<root>/reports`` keyed by ``output_url``. Nothing is removed;
+    ``root`` should not exist yet. ``run_reports`` (``run_id``, ``report``) supplies reports already computed.
     """
     per_folder = inputs.groupBy(trim_slashes(F.col("output_dir")).alias("output_dir"), "dataset_name").agg(
         _last(["requested_at", "run_id"], ["asset_id", "kind", "start_date"]).alias("_last"))
@@ -257,21 +256,22 @@ def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str,
 
 
 def serve_runs(tables: MonitorTables, root: str, results: str | None = None) -> DataFrame:
-    """Validate every run, write the accepted runs' copies and reports under ``root`` and return, per run,
-    ``accepted``, ``reason`` and the ``report`` (null for refused runs).
+    """Validate every run, write the accepted runs' copies and reports into a new version folder under ``root`` and
+    return, per run, ``accepted``, ``reason`` and the ``report`` (null for refused runs).
 
-    The outcome is written first (to ``results``, or a fresh folder of the shared checkpoint folder), so the
-    report files are written from it without building any report twice.
+    The outcome is written first, to a new attempt folder under ``results`` (or a fresh folder of the shared
+    checkpoint folder), and the report files are written from it, so no report is built twice. Earlier versions and
+    attempts are left as they are; the newest version of a folder is its current content.
     """
     spark = tables.runs.sparkSession
     accepted = accepted_inputs(tables)
     checked = validation(tables)
     outcome = checked.join(reports(tables, accepted), "run_id", "left").select("run_id", "accepted", "reason",
                                                                                 "report")
-    results = results or f"{shared_folder(spark)}/served/{uuid.uuid4().hex}"
-    outcome.write.mode("overwrite").parquet(results)
-    written = spark.read.parquet(results)
-    write_run_outputs(tables, accepted, root, written.where("accepted"))
+    attempt = f"{results}/attempt={uuid.uuid4().hex}" if results else f"{shared_folder(spark)}/served/{uuid.uuid4().hex}"
+    outcome.write.mode("errorifexists").parquet(attempt)
+    written = spark.read.parquet(attempt)
+    write_run_outputs(tables, accepted, version_folder(root), written.where("accepted"))
     return written
 
 # -- queries over a folder of tables -------------------------------------------------------------------------------

@@ -4,7 +4,8 @@ One Spark write per folder would mean one job per asset or run. Instead every co
 by one partitioned write: the folder keys are partition columns, so each copy lands in
 ``<root>/<key>=<value>/.../part-*.csv``. Rows are hash-partitioned by folder before the write, so each folder is
 written by one task into exactly one file, and sorted within the task, so the file holds its lines in report order.
-``partitionOverwriteMode=dynamic`` replaces exactly the folders written and leaves every other folder as it was.
+Writes only add files: ``root`` is a new folder of the calling job (see :func:`version_folder`), so nothing that
+existed before is ever removed, and a later write of the same folders goes to a newer version folder.
 
 Reading back is one distributed scan with the folder keys recovered from the paths. A line's place in its file is
 rebuilt from the file's split offsets (``_metadata.file_block_start``) and the line's position inside its split, so
@@ -14,6 +15,7 @@ no task ever has to hold a whole file.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -24,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from trendreport.functions.names import col
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+VERSION = "version"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def version_folder(root: str) -> str:
+    """A new version folder under ``root``; names sort by creation time, so the newest version sorts last."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{root.rstrip('/')}/{VERSION}={stamp}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/{purpose}/{uuid.uuid4().hex}"
@@ -45,13 +54,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def write_copies(df: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], cells: Sequence[str]) -> None:
     """Write one headered CSV file per ``keys`` folder under ``root``, lines in ``order`` (nulls first).
 
-    ``cells`` are the file columns, in header order; names may hold spaces and operators. Folders absent from
-    ``df`` are left untouched, and each written folder's earlier content is replaced.
+    ``cells`` are the file columns, in header order; names may hold spaces and operators. ``root`` should be a
+    new folder (see :func:`version_folder`), so every key folder receives exactly one file.
     """
     ordered = df.repartition(*[col(k) for k in keys]) \
         .sortWithinPartitions(*[col(k) for k in keys], *[col(c).asc_nulls_first() for c in order])
     ordered.select(*[col(k) for k in keys], *[col(c) for c in cells]).write \
-        .mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true") \
+        .mode("append").option("header", "true") \
         .partitionBy(*keys).csv(root)
 
 
@@ -86,7 +95,7 @@ def read_copies(spark: SparkSession, root: str, keys: Sequence[tuple[str, object
 def write_reports(df: DataFrame, root: str, key: str, report: str = "report") -> None:
     """Write each row's ``report`` as the single line of the single file in ``<root>/<key>=<value>``."""
     df.select(col(key), col(report)).repartition(col(key)).write \
-        .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).text(root)
+        .mode("append").partitionBy(key).text(root)
 
 
 def read_reports(spark: SparkSession, root: str, key: str, key_type=LongType()) -> DataFrame:
@@ -98,3 +107,12 @@ def read_reports(spark: SparkSession, root: str, key: str, key_type=LongType())
                                      F.count_distinct("_file").cast("int").alias("file_count"),
                                      F.count(F.lit(1)).alias("line_count"))
 
+
+
+def current_reports(spark: SparkSession, root: str, key: str, key_type=LongType()) -> DataFrame:
+    """Per key, ``line``: the report in the newest version folder under ``root`` that holds the key, and that
+    ``version``. One aggregate over all versions; no version is removed or rewritten."""
+    schema = StructType([StructField("value", StringType(), True), StructField(VERSION, StringType(), True),
+                         StructField(key, key_type, True)])
+    raw = spark.read.schema(schema).text(root)
+    return raw.groupBy(col(key)).agg(F.max_by("value", VERSION).alias("line"), F.max(VERSION).alias(VERSION))

@@ -8,8 +8,8 @@ asset's state is spread over its periods and a micro-batch rewrites only the per
 * band bars keep, per period, only the first line in band order (``min`` of a struct), so a later line that sorts
   first replaces the earlier choice.
 
-Each micro-batch's updated groups are appended to a changelog folder named by the batch id, written with overwrite,
-so a batch replayed after a failure replaces its own output instead of doubling it. The stream's checkpoint records
+Each micro-batch's updated groups are appended to a changelog folder named by the batch id. A batch replayed after
+a failure appends the same rows again, which leaves the latest version of every group unchanged. The stream's checkpoint records
 which input files are done, so a restart resumes after them. The current sections are read from the changelog:
 the latest version of each (asset, period), assembled per asset in report order by the same expressions the batch
 queries use, so the result does not depend on arrival order or batch sizes.
@@ -62,7 +62,7 @@ def figure_stream(spark: SparkSession, folder: str, kind: Kind, files_per_trigge
 def run_to_changelog(updates: DataFrame, changelog: str, checkpoint: str, output_mode: str = "update") -> None:
     """Run a streaming query until its available input is processed, appending each batch's rows to ``changelog``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog}/{BATCH}={batch_id}")
+        batch.write.mode("append").parquet(f"{changelog}/{BATCH}={batch_id}")
 
     query = updates.writeStream.outputMode(output_mode).foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
