@@ -246,13 +246,15 @@ def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str,
         _last(["requested_at", "run_id"], ["asset_id", "kind", "start_date"]).alias("_last"))
     last = per_folder.select("output_dir", "dataset_name",
                              *[F.col("_last")[c].alias(c) for c in ("asset_id", "kind", "start_date")])
+    folders = {r["kind"]: r["folders"] for r in last.groupBy("kind").agg(F.count(F.lit(1)).alias("folders")).collect()}
     for kind in KINDS:
         targets = last.where(F.col("kind") == kind.name).select("asset_id", "output_dir", "dataset_name", "start_date")
         lines = tables.file_lines(kind).join(targets, "asset_id").where(after(col(PERIOD), F.col("start_date")))
-        write_copies(lines, f"{root}/copies", ["output_dir", "dataset_name"], kind.labels, kind.labels)
+        write_copies(lines, f"{root}/copies", ["output_dir", "dataset_name"], kind.labels, kind.labels,
+                     folders.get(kind.name, 0))
     final = report_final_state(tables, inputs).select("output_url", "run_id")
     run_reports = reports(tables, inputs) if run_reports is None else run_reports.select("run_id", "report")
-    write_reports(run_reports.join(final, "run_id"), f"{root}/reports", "output_url")
+    write_reports(run_reports.join(final, "run_id"), f"{root}/reports", "output_url", final.count())
 
 
 def serve_runs(tables: MonitorTables, root: str, results: str | None = None) -> DataFrame:

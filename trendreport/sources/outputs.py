@@ -4,6 +4,9 @@ One Spark write per folder would mean one job per asset or run. Instead every co
 by one partitioned write: the folder keys are partition columns, so each copy lands in
 ``<root>/<key>=<value>/.../part-*.csv``. Rows are hash-partitioned by folder before the write, so each folder is
 written by one task into exactly one file, and sorted within the task, so the file holds its lines in report order.
+The number of write tasks follows the number of folders (see :func:`write_partitions`), not the bytes: a few
+megabytes can fill thousands of folders, and one task creating thousands of files one after another is the slow
+part of such a write. An explicit count also keeps adaptive execution from merging the write's partitions.
 Writes only add files: ``root`` is a new folder of the calling job (see :func:`version_folder`), so nothing that
 existed before is ever removed, and a later write of the same folders goes to a newer version folder.
 
@@ -27,6 +30,8 @@ from trendreport.functions.names import col
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 VERSION = "version"
+# Most one-file folders a write task is given; more tasks share a write with more folders.
+FILES_PER_TASK = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,13 +56,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def write_copies(df: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], cells: Sequence[str]) -> None:
+def write_partitions(spark: SparkSession, folders: int) -> int:
+    """Tasks for a write of at most ``folders`` one-file folders: enough that no task is given more than
+    ``FILES_PER_TASK`` folders on average, and never fewer than the session's shuffle partitions."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-folders // FILES_PER_TASK))
+
+
+def write_copies(df: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], cells: Sequence[str],
+                 folders: int) -> None:
     """Write one headered CSV file per ``keys`` folder under ``root``, lines in ``order`` (nulls first).
 
     ``cells`` are the file columns, in header order; names may hold spaces and operators. ``root`` should be a
-    new folder (see :func:`version_folder`), so every key folder receives exactly one file.
+    new folder (see :func:`version_folder`), so every key folder receives exactly one file. ``folders`` bounds the
+    number of folders from above; it sets the number of write tasks.
     """
-    ordered = df.repartition(*[col(k) for k in keys]) \
+    ordered = df.repartition(write_partitions(df.sparkSession, folders), *[col(k) for k in keys]) \
         .sortWithinPartitions(*[col(k) for k in keys], *[col(c).asc_nulls_first() for c in order])
     ordered.select(*[col(k) for k in keys], *[col(c) for c in cells]).write \
         .mode("append").option("header", "true") \
@@ -92,9 +105,11 @@ def read_copies(spark: SparkSession, root: str, keys: Sequence[tuple[str, object
                          *[col(c) for c in cells])
 
 
-def write_reports(df: DataFrame, root: str, key: str, report: str = "report") -> None:
-    """Write each row's ``report`` as the single line of the single file in ``<root>/<key>=<value>``."""
-    df.select(col(key), col(report)).repartition(col(key)).write \
+def write_reports(df: DataFrame, root: str, key: str, folders: int, report: str = "report") -> None:
+    """Write each row's ``report`` as the single line of the single file in ``<root>/<key>=<value>``.
+
+    ``folders`` bounds the number of rows from above; it sets the number of write tasks."""
+    df.select(col(key), col(report)).repartition(write_partitions(df.sparkSession, folders), col(key)).write \
         .mode("append").partitionBy(key).text(root)
 
 
