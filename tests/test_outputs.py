@@ -9,6 +9,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests.made_up import RUNS, figure_lines, write_tables
 from trendreport.functions.kinds import BAND_LABELS, HOME
@@ -103,3 +104,29 @@ def test_an_over_size_section_fails_and_names_the_asset(spark, tables_folder):
     t = load_tables(spark, tables_folder)
     with pytest.raises(Exception, match="asset_id"):
         assets.asset_reports(t, HOME, max_rows=3).collect()
+
+
+
+def test_write_tasks_follow_the_folder_count(spark, scratch):
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_task = outputs.FILES_PER_TASK
+    assert outputs.write_partitions(spark, 0) == base
+    assert outputs.write_partitions(spark, base * per_task) == base
+    assert outputs.write_partitions(spark, base * per_task + 1) == base + 1
+    # More folders than the shuffle partitions' share; each folder's lines arrive out of order, one value is null.
+    folders = base * per_task + 3
+    rows = spark.range(folders * 3).select(
+        (F.col("id") % folders).alias("key"), F.when(F.col("id") == 5, None).otherwise(-F.col("id")).alias("value"),
+        F.concat(F.lit("line "), F.col("id").cast("string")).alias("label"))
+    root = os.path.join(scratch, "many")
+    outputs.write_copies(rows, root, ["key"], ["value"], ["value", "label"], folders)
+    assert len(_files(root, "key=*/part-*.csv")) == folders
+    back = outputs.read_copies(spark, root, [("key", LongType())], ["value", "label"])
+    got = {(r["key"], r["pos"]): (r["value"], r["label"]) for r in back.collect()}
+    want = {}
+    for i in range(folders * 3):
+        want.setdefault(i % folders, []).append((None if i == 5 else -i, f"line {i}"))
+    expected = {(k, pos): (None if v is None else str(v), label)
+                for k, lines in want.items()
+                for pos, (v, label) in enumerate(sorted(lines, key=lambda line: (line[0] is not None, line[0])))}
+    assert got == expected
