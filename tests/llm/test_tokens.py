@@ -27,9 +27,9 @@ def texts(spark, data_dir):
 
 def test_word_by_word_encoding_gives_the_librarys_ids(texts):
     text = tokenizer_text("byte_bpe_50k.json")
-    library, encode = Tokenizer.from_str(text), encoder(text)
-    for t in texts:
-        assert np.frombuffer(encode(t), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids, repr(t[:50])
+    library, got = Tokenizer.from_str(text), encoder(text).encode(texts)
+    for t, ids in zip(texts, got):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(t, add_special_tokens=False).ids, repr(t[:50])
 
 
 def test_merged_counts_equal_the_librarys(texts):

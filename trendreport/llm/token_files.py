@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,51 +38,65 @@ _CHUNK_TYPE = pa.schema([
 
 # A space that no other white space follows starts a new piece for the byte-level pre-tokenizer.
 _PIECE = re.compile(r"(?= \S)")
+# Between a letter and ASCII punctuation the pre-tokenizer always cuts.
+_WORD_AND_REST = re.compile(r"( [^\W\d_]+)([!-/:-@\[-`{-~].*)", re.DOTALL)
 _MORE_THAN_SPACES_BETWEEN_WORDS = re.compile(r" (?!\S)")
 
 
-class _PieceIds(dict):
-    """Ids of a space and the text after it, as little-endian 32-bit integers; each different text is encoded once."""
+class Encoder:
+    """The library's ids of texts, as little-endian 32-bit integers.
 
-    def __init__(self, tokenizer, most: int = 400_000):
-        super().__init__()
-        self.tokenizer, self.most = tokenizer, most
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self.encode(" " + piece)
-        if len(piece) < 100:
-            self[piece] = ids
-        return ids
-
-
-@lru_cache(maxsize=2)
-def encoder(text: str) -> Callable[[str], bytes]:
-    """A function that gives the library's ids of a text as little-endian 32-bit integers.
-
-    Byte-level tokenizers never join a word with what stands before its space, so such texts are encoded word by
-    word, each different word once. Other tokenizers get whole texts.
+    Byte-level tokenizers never join a word with what stands before its space, so texts are cut there and each
+    different piece is encoded once. New pieces are encoded as one long text with a special token between them, whose
+    id then tells where each one ends. Other tokenizers get whole texts.
     """
-    tokenizer = load_tokenizer(text)
-    pieces = _PieceIds(tokenizer)
-    splits = re.match(r"ByteLevel\(add_prefix_space=False, trim_offsets=\w+, use_regex=True\)$",
-                      str(tokenizer.pre_tokenizer)) and tokenizer.normalizer is None
-    if not splits or any(" " in token.content for token in tokenizer.get_added_tokens_decoder().values()):
-        return pieces.encode
-
-    def encode(text: str) -> bytes:
-        if _MORE_THAN_SPACES_BETWEEN_WORDS.search(text):
-            first, *rest = _PIECE.split(text)
-            rest = [piece[1:] for piece in rest]
-        else:
-            first, *rest = text.split(" ")
-        return pieces.encode(first) + b"".join(map(pieces.__getitem__, rest))
 
-    return encode
+    def __init__(self, text: str, most: int = 600_000):
+        self.tokenizer, self.most, self.pieces, self.parts = load_tokenizer(text), most, {}, {}
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.between, self.between_id = next(((t.content, i) for i, t in added.items() if t.special), (None, None))
+        self.by_piece = (
+            self.between is not None and self.tokenizer.normalizer is None
+            and not any(" " in t.content or t.lstrip or t.rstrip or t.single_word for t in added.values())
+            and re.match(r"ByteLevel\(add_prefix_space=False, trim_offsets=\w+, use_regex=True\)$",
+                         str(self.tokenizer.pre_tokenizer)) is not None)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces that follow a space, from their parts: a word, and the punctuation and text after it."""
+        cut = [_WORD_AND_REST.fullmatch(f" {piece}") for piece in new]
+        cut = [match.groups() if match else (f" {piece}", "") for match, piece in zip(cut, new)]
+        parts = list({part for parts in cut for part in parts} - self.parts.keys())
+        for part in parts:
+            if self.between in part:
+                self.parts[part] = self._ids(part).tobytes()
+        parts = [part for part in parts if self.between not in part]
+        for a in range(0, len(parts), 2000):
+            some = parts[a:a + 2000]
+            ids = self._ids("".join(part + self.between for part in some))
+            ends = (np.flatnonzero(ids == self.between_id) * 4).tolist()
+            data = ids.tobytes()
+            self.parts.update((part, data[a:b]) for part, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
+        self.pieces.update((piece, self.parts[word] + self.parts[rest]) for piece, (word, rest) in zip(new, cut))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_piece:
+            return [self._ids(text).tobytes() for text in texts]
+        if len(self.pieces) > self.most:
+            self.pieces.clear()
+            self.parts.clear()
+        cut = [text.split(" ") if not _MORE_THAN_SPACES_BETWEEN_WORDS.search(text)
+               else [piece[i > 0:] for i, piece in enumerate(_PIECE.split(text))] for text in texts]
+        self._learn(list(set().union(*(pieces[1:] for pieces in cut)) - self.pieces.keys()))
+        return [self._ids(first).tobytes() + b"".join(map(self.pieces.__getitem__, rest)) for first, *rest in cut]
+
+
+@lru_cache(maxsize=1)
+def encoder(text: str) -> Encoder:
+    """The worker's encoder for a tokenizer file's content."""
+    return Encoder(text)
 
 
 def to_planes(ids: np.ndarray, bits: int = 1) -> list[bytes]:
@@ -107,7 +121,7 @@ def from_planes(planes: list[bytes], n_ids: int, bits: int = 1) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Encode documents, which come in order, and pack each chunk's ids."""
-    encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
     chunk = start = n_ids = 0
     doc_ids, sizes, parts = [], [], []
 
@@ -120,10 +134,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, bits
             "sizes": sizes, "blocks": blocks}], schema=_CHUNK_TYPE)
 
     shard = 0
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", 4_000_000):
         shard = batch["shard"][0].as_py()
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = encode(text or "") + end
+        encoded = encode([text or "" for text in batch["text"].to_pylist()])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+            ids += end
             doc_ids.append(doc_id)
             sizes.append(len(ids) // 4)
             parts.append(ids)
