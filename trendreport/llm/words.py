@@ -8,12 +8,15 @@ operation over the whole batch. Separators are ASCII, so a multi-byte character
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 #: Bytes between words: the space, and tab to carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -150,3 +153,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8_00
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def with_text_columns(docs: DataFrame, added: str, make: Callable[[pa.Array, pa.RecordBatch], list[pa.Array]],
+                      ) -> DataFrame:
+    """Every row of ``docs`` as the column ``row``, and the columns ``added`` that ``make`` computes from its texts.
+
+    Rows stay whole inside ``row``, so their columns may have any names, those of added columns included. A result
+    can be passed in again: ``make`` then also sees the columns added before, which the new ones replace.
+    """
+    rows = docs if docs.columns[:1] == ["row"] else docs.select(F.struct("*").alias("row"))
+    fields = _parse_datatype_string(added).fields
+    schema = StructType([StructField("row", rows.schema["row"].dataType), *fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with_text = (batch.append_column("text", pc.struct_field(batch["row"], "text")) for batch in batches)
+        for piece in slices(with_text, "text"):
+            yield pa.RecordBatch.from_arrays([piece["row"], *make(piece["text"], piece)],
+                                             names=["row", *(f.name for f in fields)])
+
+    return rows.mapInArrow(run, schema)
