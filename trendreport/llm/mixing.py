@@ -21,6 +21,8 @@ from trendreport.sources.outputs import fresh_folder
 SLOTS = 16_384
 #: Most labelled texts that the classifier is counted on.
 MOST_LABELLED = 8_000
+# Texts added to counted and expected ones.
+_CAUTION = 1.0
 #: Target shares of all tokens.
 WEIGHTS = {"clean": 0.98, "poor": 0.01, "toxic": 0.01}
 
@@ -37,19 +39,21 @@ def _numbers(values: list[float]) -> Column:
 
 
 def domain_model(labelled: DataFrame, domains: list[str]) -> list[tuple[float, list[float]]]:
-    """Per domain: its log share of ``labelled(text, domain)``, and each slot's log frequency against the mean.
+    """Per domain: the log of its texts in ``labelled(text, domain)``, and for each slot how much more often they have it.
 
-    The counts are at most one for each slot and domain. Domains without a text are as likely as a single text.
+    That is the log of the domain's texts with the slot over the number expected if all domains were alike. Both numbers
+    are raised a little, so a slot that the labelled texts lack or hardly have says nothing about the domain.
+    At most one row for each slot and domain is collected. Domains without a text are as likely as a single text.
     """
     rows = labelled.where(F.col("domain").isin(domains))
     texts = {r.domain: r.n for r in rows.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     counted = rows.select("domain", F.explode(F.array_distinct(_slots("text"))).alias("slot")).groupBy("domain", "slot").count()
-    having = {domain: [0.5] * SLOTS for domain in domains}
+    having = {domain: [0] * SLOTS for domain in domains}
     for row in counted.collect():
-        having[row.domain][row.slot] += row["count"]
-    share = {domain: [n / (texts.get(domain, 0) + 1) for n in having[domain]] for domain in domains}
-    mean = [sum(of_slot) / len(domains) for of_slot in zip(*share.values())]
-    return [(math.log(max(1, texts.get(domain, 0))), [math.log(n / m) for n, m in zip(share[domain], mean)])
+        having[row.domain][row.slot] = row["count"]
+    share = [sum(of_slot) / max(1, sum(texts.values())) for of_slot in zip(*having.values())]
+    return [(math.log(max(1, texts.get(domain, 0))),
+             [math.log((n + _CAUTION) / (texts.get(domain, 0) * s + _CAUTION)) for n, s in zip(having[domain], share)])
             for domain in domains]
 
 
