@@ -3,11 +3,14 @@
 A text is the set of its runs of ``size`` words. The minima of many hash functions over a set make its signature.
 Texts that agree in all minima of a band become candidates; of the signature only the lowest bits are kept, and from
 the share of equal ones the similarity of two candidates is estimated, corrected for values that agree by chance.
-What the estimate cannot rule out is compared in full.
+A parity bit for each of 512 slots of runs gives a bound as well: two sets differ in at least as many runs as bits.
+What neither rules out is compared in full. Both are part of the join that finds candidates, so pairs that they rule
+out are never written or shuffled.
 
 Large groups of copies are kept small in three steps: texts with equal sets are one node; in each band, nodes are first
-compared with the smallest node only; after that, only nodes that are still in different components are compared
-with each other. So no link between components is lost, and a group of n near copies costs about n comparisons.
+compared with one leader only, the node with the most neighbours in all bands; after that, only nodes that are still in
+different components are compared with each other. So no link between components is lost, and a group of n near copies
+costs about n comparisons.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ BANDS, ROWS = 32, 5
 _MINIMA = BANDS * ROWS
 # Two planes of one bit for each minimum.
 _WORDS = -(-_MINIMA // 64)
+_SLOTS = 512
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**32, _MINIMA, dtype=np.uint32) | np.uint32(1)
-_FINGERPRINT = "doc_id long, text_key long, n_shingles long, node long, bits array<long>, bands array<long>"
+_FINGERPRINT = "doc_id long, text_key long, n_shingles long, node long, bits array<long>, parity array<long>, bands array<long>"
 
 
 def _text_key(text: Column) -> Column:
@@ -82,19 +86,28 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         padded[:, :_MINIMA] = minima.T
         planes = [np.packbits((padded >> np.uint32(bit)).astype(np.uint8) & 1).view("<i8").reshape(len(n), _WORDS)
                   for bit in (0, 1)]
+        slot = np.repeat(np.arange(len(n)), n) * _SLOTS + (runs & np.uint64(_SLOTS - 1)).astype(np.int64)
+        odd = np.packbits(np.bincount(slot, minlength=len(n) * _SLOTS).astype(np.uint8) & 1).view("<i8")
         lists = lambda values: pa.ListArray.from_arrays(
             pa.array(np.arange(len(n) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(n, pa.int64()), pa.array(node.view(np.int64), mask=n == 0),
-             lists(np.ascontiguousarray(np.hstack(planes))), lists(bands)],
+             lists(np.ascontiguousarray(np.hstack(planes))), lists(odd.reshape(len(n), -1)), lists(bands)],
             names=[field.split()[0] for field in _FINGERPRINT.split(", ")])
 
 
-def _estimated_similarity(a: str, b: str) -> Column:
-    """The share of minima whose two lowest bits agree, less what agrees by chance."""
-    different = " + ".join(f"bit_count(({a}[{i}] ^ {b}[{i}]) | ({a}[{i + _WORDS}] ^ {b}[{i + _WORDS}]))"
+def _maybe_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two signatures leave it open that their texts are similar enough.
+
+    The similarity is estimated by the share of minima whose two lowest bits agree, less what agrees by chance. Six
+    standard deviations are allowed for its error. The bound by parity bits has none.
+    """
+    different = " + ".join(f"bit_count(({a}.bits[{i}] ^ {b}.bits[{i}]) | ({a}.bits[{i + _WORDS}] ^ {b}.bits[{i + _WORDS}]))"
                            for i in range(_WORDS))
-    return 1 - F.expr(different) / _MINIMA / (1 - 0.25)
+    apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(_SLOTS // 64))
+    similarity = 1 - F.expr(different) / _MINIMA / (1 - 0.25)
+    return (similarity >= percent / 100 - 0.25) & (
+        F.expr(apart) * (100 + percent) <= (100 - percent) * F.expr(f"{a}.n_shingles + {b}.n_shingles"))
 
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -128,23 +141,30 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("row"))
     firsts = nodes.select("node", "row.doc_id", "row.text_key")
     standing = prints.join(firsts.select("node", F.col("doc_id").alias("d"), F.col("text_key").alias("t")), "node") \
-        .where("doc_id <=> d AND text_key = t").dropDuplicates(["node"]).select("node", "bits", "bands")
+        .where("doc_id <=> d AND text_key = t").dropDuplicates(["node"]) \
+        .select("node", F.struct("n_shingles", "bits", "parity").alias("signature"), "bands")
     standing.write.parquet(f"{path}/nodes")
     standing = spark.read.parquet(f"{path}/nodes")
     in_bands = standing.select("node", F.explode("bands").alias("band"))
-    leaders = in_bands.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    in_bands.join(leaders, "band").write.parquet(f"{path}/shared-bands")
+    sizes = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    in_bands.join(sizes, "band").write.parquet(f"{path}/shared-bands")
     shared = spark.read.parquet(f"{path}/shared-bands")
+    # A text that others were copied from shares more bands with them than they do with each other, so it should lead.
+    near = shared.groupBy("node").agg(F.sum("n").alias("near"))
+    leaders = shared.join(near, "node").groupBy("band").agg(F.max(F.struct("near", "node")).alias("leader"))
+    shared.join(leaders.select("band", F.col("leader.node").alias("leader")), "band").drop("n") \
+        .write.parquet(f"{path}/led-bands")
+    shared = spark.read.parquet(f"{path}/led-bands")
+
+    signatures = standing.select("node", "signature")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of ``pairs(a, b)`` that are similar enough, written to a table."""
-        bits = standing.select("node", "bits")
-        likely = pairs.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b") \
-            .where(_estimated_similarity("bits_a", "bits_b") >= percent / 100 - 0.25).select("a", "b")
+    def linked(likely: DataFrame, name: str) -> DataFrame:
+        """Those of ``likely(a, b)`` that are similar enough, written to a table."""
         likely.write.parquet(f"{path}/{name}-likely")
         likely = spark.read.parquet(f"{path}/{name}-likely")
         needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(firsts, "node")
-        of_nodes = texts.join(needed, ["doc_id", "text_key"]).dropDuplicates(["node"]).select("node", "text")
+        same_row = texts.doc_id.eqNullSafe(needed.doc_id) & (texts.text_key == needed.text_key)
+        of_nodes = texts.join(needed, same_row).dropDuplicates(["node"]).select("node", "text")
         of_nodes.write.parquet(f"{path}/{name}-texts")
         of_nodes = spark.read.parquet(f"{path}/{name}-texts")
         likely.join(of_nodes.toDF("a", "text_a"), "a").join(of_nodes.toDF("b", "text_b"), "b") \
@@ -152,8 +172,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
             .write.parquet(f"{path}/{name}-links")
         return spark.read.parquet(f"{path}/{name}-links")
 
-    links = linked(shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(),
-                   "first")
+    led = shared.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    links = linked(led.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
+                   .where(_maybe_similar("of_a", "of_b", percent)).select("a", "b"), "first")
     components = connected_components(links)
     # What is left to compare: nodes that share a band, but not yet a component.
     placed = shared.join(components, "node", "left").select("band", "node", "leader",
@@ -161,16 +182,18 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     apart = placed.groupBy("band").agg(F.min_by("component", F.struct(F.col("node") != F.col("leader"))).alias("of_leader"),
                                        F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low <> high").select("band", "of_leader")
-    placed = placed.join(apart, "band")
-    outside = placed.where("component <> of_leader").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    others = placed.where("node <> leader").select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    more = outside.join(others, "band").where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    components = connected_components(links.union(linked(more.distinct(), "second")))
+    placed = placed.join(apart, "band").join(signatures, "node")
+    outside = placed.where("component <> of_leader").select("band", F.struct("node", "component", "signature.*").alias("a"))
+    others = placed.where("node <> leader").select("band", F.struct("node", "component", "signature.*").alias("b"))
+    more = outside.join(others, "band").where((F.col("a.component") != F.col("b.component")) & _maybe_similar("a", "b", percent)) \
+        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    components = connected_components(links.union(linked(more, "second")))
 
     of_node = firsts.join(components, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "doc_id")
-    smallest = of_node.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_node = of_node.join(smallest, "component").select("node", "component_id")
+    # As a table, this is a side of its own in the join, whose other side can then be split at large components.
+    of_node.groupBy("component").agg(F.min("doc_id").alias("component_id")).write.parquet(f"{path}/smallest")
+    of_node = of_node.join(spark.read.parquet(f"{path}/smallest"), "component").select("node", "component_id")
     component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return prints.select("doc_id", "text_key", "n_shingles", "node").join(of_node, "node", "left").select(
         "doc_id", "text_key", "n_shingles", component_id.alias("component_id"),
