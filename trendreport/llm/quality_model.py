@@ -82,7 +82,8 @@ def train_quality_model(labelled: DataFrame, updates: int = 50_000, rate: float
     weight is 0 and every text scores 0.5.
     """
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).repartition(1)
-    return bytes(rows.mapInArrow(lambda batches: _train(batches, updates, rate, l1, l2), "weights binary").first()[0])
+    model = rows.mapInArrow(lambda batches: _train(batches, updates, rate, l1, l2), "weights binary").first()
+    return bytes(model.weights) if model else bytes(4 * ((1 << SLOT_BITS) + 1))  # without rows, no task runs
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
