@@ -94,7 +94,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     limit = 0.0
     if len(known) == 2:
         good, bad = known["allow"], known["block"]
-        limit = (good.mean * (bad.spread + 1e-9) + bad.mean * (good.spread + 1e-9)) / (good.spread + bad.spread + 2e-9)
+        least = abs(good.mean - bad.mean) / 10 + 1e-9  # known URLs that are all alike say little about the spread of others
+        limit = (good.mean * (bad.spread + least) + bad.mean * (good.spread + least)) / (good.spread + bad.spread + 2 * least)
     by_model = F.when(F.col("score") >= limit, "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "score")
 
