@@ -13,6 +13,8 @@ from pyspark.sql.types import LongType
 
 from tests.made_up import RUNS, figure_lines, write_tables
 from trendreport.functions.kinds import BAND_LABELS, HOME
+from trendreport.functions.rows import ROWS, collect_rows
+from trendreport.operators.quality import section_sizes
 from trendreport.plans import assets, copies, runs
 from trendreport.sources import outputs
 from trendreport.sources.tables import load_tables
@@ -102,10 +104,24 @@ def test_refresh_rewrites_only_changed_reports(spark, tables_folder, scratch):
 
 def test_an_over_size_section_fails_and_names_the_asset(spark, tables_folder):
     t = load_tables(spark, tables_folder)
-    with pytest.raises(Exception, match="asset_id"):
-        assets.asset_reports(t, HOME, max_rows=3).collect()
+    over = [r.asset_id for r in section_sizes(t.file_lines(HOME), "2018", 3).where("over_limit").collect()]
+    readable = {r.asset_id for r in assets.catalog(t).where("readable").collect()}
+    with pytest.raises(ValueError) as error:
+        assets.asset_reports(t, HOME, max_rows=3)
+    assert over and all((f"asset_id {a} " in str(error.value)) == (a in readable) for a in over)
 
 
+def test_sections_hold_every_line(spark):
+    lines = spark.range(100_001).select(F.lit(7).alias("asset_id"), F.lit("2020").alias("Year"), F.col("id").cast("string").alias("Count"))
+    assert collect_rows(lines, ["Year", "Count"], by=["asset_id"]).select(F.size(ROWS)).first()[0] == 100_001
+
+
+def test_a_cell_with_a_line_break_comes_back_whole(spark, scratch):
+    rows = spark.createDataFrame([(1, "2019", "one\nnote"), (1, "2020", "plain")], "key long, Year string, Note string")
+    outputs.write_copies(rows, f"{scratch}/breaks", ["key"], ["Year"], ["Year", "Note"], 1)
+    back = outputs.read_copies(spark, f"{scratch}/breaks", [("key", LongType())], ["Year", "Note"])
+    assert sorted((r.pos, r.Note) for r in back.collect()) == [(0, "one\nnote"), (1, "plain")]
+
 
 def test_write_tasks_follow_the_folder_count(spark, scratch):
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))

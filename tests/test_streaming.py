@@ -87,3 +87,11 @@ def test_late_lines_in_delivery_order_match_the_batch_count(spark, scratch):
     cols = ("kind", "asset_id", "line_count", "late_count", "first_late_at")
     assert _rows(got, *cols) == _rows(want, *cols)
     assert len(_rows(want, *cols)) > 0
+
+
+def test_a_table_of_several_part_files_streams_like_one_file(spark, scratch):
+    batch = _batch(spark, scratch, figure_lines(seed=5))
+    table = "home_loan_figures.parquet"
+    spark.read.parquet(f"{batch}/{table}").repartition(3).write.parquet(f"{scratch}/parts/{table}")
+    rows = lambda folder: sorted(map(str, figures.stream_rows(spark, folder, HOME, files_per_trigger=1).collect()))
+    assert rows(f"{scratch}/parts") == rows(batch) != []

@@ -7,8 +7,8 @@ null scalar and shift a series against its categories) and keeps every series al
 
 The struct fields are positional (``c0`` is the period) so awkward header names never appear inside expressions.
 ``collect_list`` aggregates partially on the map side, so each task ships one buffer per group to the shuffle, not
-one record per line. A section is one value in one row, so it must fit in one task: ``max_rows`` fails the query
-with an error naming the group rather than shortening a section.
+one record per line. A section holds every line of its group, however many. A report can set a limit, ``max_rows``,
+which fails the query with an error naming the group rather than shortening a section.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from trendreport.functions.names import col
 ROWS = "_rows"
 ROW_COUNT = "_row_count"
 
-# Default bound on the lines of one section; a one-row report beyond it no longer fits a task comfortably.
+# Most lines of one input that a report takes by default; beyond it a one-row report no longer fits a task comfortably.
 DEFAULT_MAX_ROWS = 100_000
 
 
@@ -46,12 +46,12 @@ def size_guard(rows: Column, count: Column, max_rows: int | None, label: Column)
 
 
 def collect_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
-                 max_rows: int | None = DEFAULT_MAX_ROWS, keep: Column | None = None) -> DataFrame:
+                 max_rows: int | None = None, keep: Column | None = None, name: str = "the table") -> DataFrame:
     """One row per ``by`` group with ``_rows``: its lines as positional structs in report order.
 
     ``columns`` starts with the period; the rest break ties in the order given. ``keep`` selects the lines that
     enter the rows while every group of ``df`` still gets a row, with an empty array when none is kept; that keeps
-    groups without kept lines in one pass, with no join back. With no ``by`` the result is one row for the table.
+    groups without kept lines in one pass, with no join back. With no ``by`` the result is one row for the table, called ``name`` in errors.
     """
     grouped = df.groupBy(*[col(b) for b in by]) if by else df.groupBy()
     line = line_struct(columns)
@@ -60,7 +60,7 @@ def collect_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     else:
         agg = grouped.agg(F.collect_list(F.when(keep, line)).alias(ROWS),
                           F.count(F.when(keep, F.lit(1))).alias(ROW_COUNT))
-    label = F.to_json(F.struct(*[col(b) for b in by])) if by else F.lit("the table")
+    label = F.to_json(F.struct(*[col(b) for b in by])) if by else F.lit(name)
     return agg.select(*[col(b) for b in by],
                       size_guard(F.sort_array(F.col(ROWS)), F.col(ROW_COUNT), max_rows, label).alias(ROWS))
 

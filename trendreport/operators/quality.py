@@ -86,6 +86,14 @@ def section_sizes(lines: DataFrame, start: str, limit: int) -> DataFrame:
     return kept_counts(lines, start).select("asset_id", "kept_lines", (F.col("kept_lines") > limit).alias("over_limit"))
 
 
+def assert_section_sizes(sizes: DataFrame) -> None:
+    """Fail if any of ``sizes`` is over its limit, naming each such asset; only those rows reach the driver."""
+    over = sizes.where("over_limit").select("kind", "asset_id", "kept_lines").collect()
+    if over:
+        named = ", ".join(f"{r.kind} asset_id {r.asset_id} ({r.kept_lines} lines)" for r in over)
+        raise ValueError(f"sections over the row limit: {named}")
+
+
 def late_lines(lines: DataFrame) -> DataFrame:
     """Per asset with late lines: a line is late when a line of a strictly greater period arrived strictly earlier.
 

@@ -22,6 +22,7 @@ from trendreport.functions.names import col, dataset_name, name_ok, readable
 from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators import reshape, sections
 from trendreport.operators.periods import after, first_per_period, number_in_order, period_lookup, project_columns
+from trendreport.operators.quality import assert_section_sizes, section_sizes
 from trendreport.plans.report import (CAR_CELLS_SQL, HOME_CELLS_SQL, POOL_CELLS_SQL, choose_sections, first_in_period_sql,
                                        report_fragment, report_json_sql, section_keys,
                                        single_report)
@@ -65,11 +66,10 @@ def kept(kind: Kind, start: str | None) -> F.Column:
     return after(col(PERIOD), start) if start is not None else F.lit(True)
 
 
-def asset_rows(tables: MonitorTables, kind: Kind, start: str | None = DEFAULT_START,
-               max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+def asset_rows(tables: MonitorTables, kind: Kind, start: str | None = DEFAULT_START) -> DataFrame:
     """One row per asset in the kind's table: ``asset_id`` and ``_rows``, its kept lines in report order."""
     lines = tables.file_lines(kind)
-    return collect_rows(lines, kind.labels, by=["asset_id"], max_rows=max_rows, keep=kept(kind, start))
+    return collect_rows(lines, kind.labels, by=["asset_id"], keep=kept(kind, start))
 
 
 def with_names(per_asset: DataFrame, tables: MonitorTables) -> DataFrame:
@@ -154,8 +154,7 @@ def pool_collect_points(spark: SparkSession, folder: str, start: str = DEFAULT_S
     return rows.select("asset_id", F.inline(bands))
 
 
-def pool_transpose_periods(spark: SparkSession, folder: str, start: str = DEFAULT_START,
-                           max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+def pool_transpose_periods(spark: SparkSession, folder: str, start: str = DEFAULT_START) -> DataFrame:
     """Per pool asset, a map from each kept period to the five bands of its first line.
 
     The first line per period comes from a grouped ``min`` (one small buffer per period and task), so only one
@@ -164,7 +163,7 @@ def pool_transpose_periods(spark: SparkSession, folder: str, start: str = DEFAUL
     t = _read(spark, folder)
     pool = t.pool.where(after(col(POOL.period_column), start))
     firsts = first_per_period(pool, POOL.columns, by=["asset_id"])
-    rows = collect_rows(firsts, POOL.columns, by=["asset_id"], max_rows=max_rows)
+    rows = collect_rows(firsts, POOL.columns, by=["asset_id"])
     everyone = t.pool.select("asset_id").distinct()
     data = everyone.join(rows, "asset_id", "left")
     periods = reshape.transpose_periods(F.coalesce(F.col(ROWS), F.array().cast(rows.schema[ROWS].dataType)),
@@ -271,8 +270,15 @@ def auto_sections(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_reports(tables: MonitorTables, kind: Kind, start: str = DEFAULT_START,
                   max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
-    """One consolidated JSON report per readable asset of a kind: ``asset_id``, ``report``."""
-    named = with_names(asset_rows(tables, kind, start, max_rows), tables).where(F.col("readable"))
+    """One consolidated JSON report per readable asset of a kind: ``asset_id``, ``report``.
+
+    A report is a single value, so lines are counted first: if any asset has over ``max_rows`` of them, no report is
+    built, and the error names every such asset.
+    """
+    if max_rows is not None:
+        sizes = with_names(section_sizes(tables.file_lines(kind), start, max_rows), tables).where(F.col("readable"))
+        assert_section_sizes(sizes.withColumn("kind", F.lit(kind.name)))
+    named = with_names(asset_rows(tables, kind, start), tables).where(F.col("readable"))
     specs = choose_sections(kind.labels)
     fragment = report_fragment(F.col(ROWS), kind.labels, F.col("dataset_name"), specs)
     return named.select("asset_id", single_report(fragment).alias("report"))

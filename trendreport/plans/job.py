@@ -62,7 +62,7 @@ def build_report(tables: Mapping[str, DataFrame], start: str, max_rows: int | No
         labels = df.columns
         specs = choose_sections(labels)
         kept = period_filter(df, start)
-        rows = collect_rows(kept, labels, max_rows=max_rows)
+        rows = collect_rows(kept, labels, max_rows=max_rows, name=name)
         piece = rows.select(F.lit(position).alias("position"),
                             report_fragment(F.col(ROWS), labels, F.lit(name), specs).alias("fragment"))
         fragments = piece if fragments is None else fragments.unionByName(piece)

@@ -67,17 +67,6 @@ def section_size_check(spark: SparkSession, folder: str, start: str = DEFAULT_ST
     return per_kind(load_tables(spark, folder), lambda lines: quality.section_sizes(lines, start, limit))
 
 
-def assert_section_sizes(sizes: DataFrame, shown: int = 20) -> None:
-    """Fail, naming the assets, when any section would exceed the limit; returns quietly otherwise.
-
-    Only the offending assets (at most ``shown`` of them) reach the driver.
-    """
-    over = sizes.where(F.col("over_limit")).limit(shown).collect()
-    if over:
-        named = ", ".join(f"{r['kind']} asset {r['asset_id']} ({r['kept_lines']} lines)" for r in over)
-        raise ValueError(f"sections over the row limit: {named}")
-
-
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per kind and asset, lines delivered after a line of a later period."""
     return per_kind(load_tables(spark, folder), quality.late_lines)

@@ -47,8 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def version_folder(root: str) -> str:
     """A new version folder under ``root``; names sort by creation time, so the newest version sorts last."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root.rstrip('/')}/{VERSION}={stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{VERSION}={time.time_ns():020}-{uuid.uuid4().hex[:12]}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -89,7 +88,7 @@ def read_copies(spark: SparkSession, root: str, keys: Sequence[tuple[str, object
     cell are dropped and an empty cell reads as null.
     """
     schema = StructType([StructField(c, StringType(), True) for c in cells] + _key_fields(keys))
-    raw = spark.read.schema(schema).option("header", "true").csv(root)
+    raw = spark.read.schema(schema).option("header", "true").option("multiLine", "true").csv(root)
     located = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_seq"))

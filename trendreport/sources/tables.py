@@ -35,6 +35,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None,
+                 pattern: str | None = None) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of part files; files added to it later follow.
+
+    ``pattern`` selects other files of ``folder`` instead.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if pattern is None and system.getFileStatus(path).isDirectory():
+        folder, pattern = path.toString(), "*"
+    pattern = pattern or path.getName()
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
 def load_tables(spark: SparkSession, folder: str) -> MonitorTables:
     """Scan the monitoring tables stored as ``<folder>/<table>.parquet``."""
     return MonitorTables(
@@ -46,4 +64,4 @@ def load_tables(spark: SparkSession, folder: str) -> MonitorTables:
     )
 
 
-__all__ = ["KINDS", "MonitorTables", "load_tables", "read_table"]
+__all__ = ["KINDS", "MonitorTables", "load_tables", "read_table", "stream_table"]

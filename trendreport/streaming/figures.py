@@ -38,7 +38,7 @@ from trendreport.plans.assets import (BAR_FIELDS, COUNT_BARS_SQL, DEFAULT_START,
                                       asset_names)
 from trendreport.plans.quality import LATE_LINES_SQL
 from trendreport.sources.outputs import fresh_folder
-from trendreport.sources.tables import read_table
+from trendreport.sources.tables import read_table, stream_table
 
 PERIOD_KEY = "_period"
 BATCH = "batch_id"
@@ -48,15 +48,10 @@ def figure_stream(spark: SparkSession, folder: str, kind: Kind, files_per_trigge
                   pattern: str | None = None) -> DataFrame:
     """The figure table of ``kind`` in ``folder`` as a stream of file-form lines (``asset_id``, cells, delivery).
 
-    ``pattern`` selects the table's files in ``folder`` (default: the one file ``<table>.parquet``); files added
-    later that match it are picked up by the running stream.
+    ``pattern`` selects files of ``folder`` by name instead of the whole table; new ones are picked up as well.
     """
-    pattern = pattern or f"{kind.table}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return kind.as_file(reader.parquet(folder), keep=("asset_id", "delivered_at"))
+    lines = stream_table(spark, folder, kind.table, files_per_trigger, pattern)
+    return kind.as_file(lines, keep=("asset_id", "delivered_at"))
 
 
 def run_to_changelog(updates: DataFrame, changelog: str, checkpoint: str, output_mode: str = "update") -> None:
