@@ -57,18 +57,21 @@ def without_quotes(text: str) -> Column:
 def _to_first(replies: DataFrame, path: str) -> DataFrame:
     """Per ``message`` of ``replies(message, answers)``: also ``root``, the first of its tree, and ``depth`` below it.
 
-    Every round doubles the distance that a message looks back. Its result is a table, so a lost executor costs no more
-    than one round.
+    Every round doubles the distance that a message looks back, and messages that have reached their first take no part
+    in later rounds. A round's result is a table, so a lost executor costs no more than one round.
     """
-    spark, round_ = replies.sparkSession, 0
+    spark, round_, done = replies.sparkSession, 0, None
     found = replies.select("*", F.col("answers").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moved"))
     while True:
         found.write.parquet(f"{path}/{round_}")
         found = spark.read.parquet(f"{path}/{round_}")
-        if found.where("moved").isEmpty():
-            return found.drop("moved")
-        before = found.select(F.col("message").alias("root"), F.col("root").alias("earlier"), F.col("depth").alias("more"))
-        found = found.join(before, "root", "left").select(
+        finished, moving = found.where("NOT moved"), found.where("moved")
+        done = done.union(finished) if done else finished
+        if moving.isEmpty():
+            return done.drop("moved")
+        before = done.union(moving).select(
+            F.col("message").alias("root"), F.col("root").alias("earlier"), F.col("depth").alias("more"))
+        found = moving.join(before, "root", "left").select(
             "message", "answers", F.coalesce("earlier", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("earlier").isNotNull().alias("moved"))
         round_ += 1
