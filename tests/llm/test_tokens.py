@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,9 +28,9 @@ def texts(spark, data_dir):
 
 def test_word_by_word_encoding_gives_the_librarys_ids(texts):
     text = tokenizer_text("byte_bpe_50k.json")
-    library, got = Tokenizer.from_str(text), encoder(text).encode(texts)
-    for t, ids in zip(texts, got):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(t, add_special_tokens=False).ids, repr(t[:50])
+    library, (ids, ends) = Tokenizer.from_str(text), encoder(text).encode(pa.array(texts))
+    for t, a, b in zip(texts, [0, *ends], ends):
+        assert ids[a:b].tolist() == library.encode(t, add_special_tokens=False).ids, repr(t[:50])
 
 
 def test_merged_counts_equal_the_librarys(texts):

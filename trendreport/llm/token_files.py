@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ _CHUNK_TYPE = pa.schema([
 
 # A space that no other white space follows starts a new piece for the byte-level pre-tokenizer.
 _PIECE = re.compile(r"(?= \S)")
-# Between a letter and ASCII punctuation the pre-tokenizer always cuts.
-_WORD_AND_REST = re.compile(r"( [^\W\d_]+)([!-/:-@\[-`{-~].*)", re.DOTALL)
 _MORE_THAN_SPACES_BETWEEN_WORDS = re.compile(r" (?!\S)")
+# Between a letter and ASCII punctuation the pre-tokenizer always cuts.
+_WORD_AND_REST = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)", re.DOTALL)
 
 
 class Encoder:
@@ -48,11 +49,13 @@ class Encoder:
 
     Byte-level tokenizers never join a word with what stands before its space, so texts are cut there and each
     different piece is encoded once. New pieces are encoded as one long text with a special token between them, whose
-    id then tells where each one ends. Other tokenizers get whole texts.
+    id then tells where each one ends. Other tokenizers get whole texts. Up to about ``most`` pieces are remembered.
     """
 
     def __init__(self, text: str, most: int = 600_000):
-        self.tokenizer, self.most, self.pieces, self.parts = load_tokenizer(text), most, {}, {}
+        self.tokenizer, self.most = load_tokenizer(text), most
+        # Ids of what follows a space, by the text after it, and of what follows a word at once.
+        self.pieces, self.rests = {}, {}
         added = self.tokenizer.get_added_tokens_decoder()
         self.between, self.between_id = next(((t.content, i) for i, t in added.items() if t.special), (None, None))
         self.by_piece = (
@@ -62,35 +65,67 @@ class Encoder:
                          str(self.tokenizer.pre_tokenizer)) is not None)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode pieces that follow a space, from their parts: a word, and the punctuation and text after it."""
-        cut = [_WORD_AND_REST.fullmatch(f" {piece}") for piece in new]
-        cut = [match.groups() if match else (f" {piece}", "") for match, piece in zip(cut, new)]
-        parts = list({part for parts in cut for part in parts} - self.parts.keys())
-        for part in parts:
-            if self.between in part:
-                self.parts[part] = self._ids(part).tobytes()
-        parts = [part for part in parts if self.between not in part]
-        for a in range(0, len(parts), 2000):
-            some = parts[a:a + 2000]
-            ids = self._ids("".join(part + self.between for part in some))
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, known: dict[str, bytes], new: list[str], before: str) -> None:
+        """Add the ids of ``new`` texts, each with ``before`` in front, to ``known``."""
+        for text in new:
+            if self.between in text:
+                known[text] = self._ids(before + text).tobytes()
+        new = [text for text in new if self.between not in text]
+        for a in range(0, len(new), 2000):
+            some = new[a:a + 2000]
+            ids = self._ids(before + (self.between + before).join(some) + self.between)
             ends = (np.flatnonzero(ids == self.between_id) * 4).tolist()
             data = ids.tobytes()
-            self.parts.update((part, data[a:b]) for part, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
-        self.pieces.update((piece, self.parts[word] + self.parts[rest]) for piece, (word, rest) in zip(new, cut))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+            known.update((text, data[a:b]) for text, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
+
+    def _learn_pieces(self, new: list[str]) -> None:
+        """Encode pieces from their parts: a word, and the punctuation and text after it."""
+        cut = {piece: match.groups() for piece in new if (match := _WORD_AND_REST.fullmatch(piece))}
+        words = {word for word, _ in cut.values()}.union(piece for piece in new if piece not in cut)
+        self._learn(self.pieces, list(words - self.pieces.keys()), " ")
+        self._learn(self.rests, list({rest for _, rest in cut.values()} - self.rests.keys()), "")
+        self.pieces.update((piece, self.pieces[word] + self.rests[rest]) for piece, (word, rest) in cut.items())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after another, and where each text's ids end. A null text has none."""
+        texts = texts.fill_null("")
         if not self.by_piece:
-            return [self._ids(text).tobytes() for text in texts]
-        if len(self.pieces) > self.most:
+            ids = [self._ids(text) for text in texts.to_pylist()]
+            return np.concatenate([np.zeros(0, "<u4"), *ids]), np.cumsum([len(i) for i in ids], dtype=np.int64)
+        if len(self.pieces) + len(self.rests) > self.most:
             self.pieces.clear()
-            self.parts.clear()
-        cut = [text.split(" ") if not _MORE_THAN_SPACES_BETWEEN_WORDS.search(text)
-               else [piece[i > 0:] for i, piece in enumerate(_PIECE.split(text))] for text in texts]
-        self._learn(list(set().union(*(pieces[1:] for pieces in cut)) - self.pieces.keys()))
-        return [self._ids(first).tobytes() + b"".join(map(self.pieces.__getitem__, rest)) for first, *rest in cut]
+            self.rests.clear()
+        lists = _cut(texts)
+        pieces, ends = lists.flatten(), lists.offsets.to_numpy()
+        # A text's first piece has no space before it, so it is encoded on its own.
+        first = np.zeros(len(pieces), bool)
+        first[ends[:-1]] = True
+        alone = pieces.filter(pa.array(first)).to_pylist()
+        coded = pc.if_else(pa.array(first), pa.scalar(None, pieces.type), pieces).dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        self._learn_pieces([piece for piece in different if piece not in self.pieces])
+        ids = [self.pieces[piece] for piece in different] + [self._ids(text).tobytes() for text in alone]
+        at = coded.indices.fill_null(0).to_numpy().copy()
+        at[first] = len(different) + np.arange(len(alone))
+        joined = pa.array(ids, pa.large_binary()).take(pa.array(at))
+        _, offsets, data = joined.buffers()
+        byte_ends = np.frombuffer(offsets, np.int64, len(joined) + 1)
+        return np.frombuffer(data, "<u4", byte_ends[-1] // 4), byte_ends[ends[1:]] // 4
+
+
+def _cut(texts: pa.Array) -> pa.ListArray:
+    """The pieces of every text, without the space that starts all but the first."""
+    lists = pc.split_pattern(texts, " ")
+    strings = texts.to_pylist()
+    other = [i for i, text in enumerate(strings) if _MORE_THAN_SPACES_BETWEEN_WORDS.search(text)]
+    if not other:
+        return lists
+    cut = pa.array([[piece[i > 0:] for i, piece in enumerate(_PIECE.split(strings[at]))] for at in other], lists.type)
+    order = np.arange(len(texts))
+    order[other] = len(texts) + np.arange(len(other))
+    return pa.concat_arrays([lists, cut]).take(pa.array(order))
 
 
 @lru_cache(maxsize=1)
@@ -121,12 +156,12 @@ def from_planes(planes: list[bytes], n_ids: int, bits: int = 1) -> np.ndarray:
 
 def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Encode documents, which come in order, and pack each chunk's ids."""
-    encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+    encode = encoder(tokenizer).encode
     chunk = start = n_ids = 0
     doc_ids, sizes, parts = [], [], []
 
     def packed(shard: int) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(parts), "<u4")
+        ids = np.concatenate(parts)
         blocks = [{"n_ids": len(block), "planes": to_planes(block, bits)}
                   for block in (ids[a:a + BLOCK_IDS] for a in range(0, len(ids), BLOCK_IDS))]
         return pa.RecordBatch.from_pylist([{
@@ -136,12 +171,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, bits
     shard = 0
     for batch in slices(batches, "text", 4_000_000):
         shard = batch["shard"][0].as_py()
-        encoded = encode([text or "" for text in batch["text"].to_pylist()])
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
-            ids += end
+        ids, ends = encode(batch["text"])
+        ids = np.insert(ids, ends, end_id)
+        ends = (ends + np.arange(1, len(ends) + 1)).tolist()
+        for doc_id, a, b in zip(batch["doc_id"].to_pylist(), [0, *ends], ends):
             doc_ids.append(doc_id)
-            sizes.append(len(ids) // 4)
-            parts.append(ids)
+            sizes.append(b - a)
+            parts.append(ids[a:b])
             n_ids += sizes[-1]
             if n_ids >= CHUNK_IDS:
                 yield packed(shard)
