@@ -317,6 +317,12 @@ def run_csv_copies(spark: SparkSession, folder: str) -> DataFrame:
     return csv_copies(load_tables(spark, folder))
 
 
+def run_report_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines each accepted run's report will hold over all its inputs, counted before any report is built."""
+    copies = csv_copies(load_tables(spark, folder))
+    return copies.groupBy("run_id").agg(F.sum("row_count").alias("report_lines"))
+
+
 def csv_copy_final_state(spark: SparkSession, folder: str) -> DataFrame:
     """The run whose copy each output folder holds after all accepted runs, and its line count."""
     return csv_final_state(load_tables(spark, folder))
@@ -402,6 +408,10 @@ FROM ({ACCEPTED_INPUTS_SQL}) i LEFT JOIN ({ALL_PERIODS_SQL}) l ON l.asset_id = i
 GROUP BY i.run_id, i.pos, folder
 """
 
+RUN_REPORT_SIZES_SQL = f"""
+SELECT run_id, sum(row_count)::BIGINT AS report_lines FROM ({RUN_CSV_COPIES_SQL}) GROUP BY run_id
+"""
+
 CSV_COPY_FINAL_STATE_SQL = f"""
 WITH w AS (
     SELECT regexp_replace(output_dir, '/+$', '') AS output_dir, dataset_name, run_id, asset_id, start_date,
