@@ -28,7 +28,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents at the rates that bring clean, poor and toxic text to their target weights."""
+    """Drop toxic text, and take the other documents at the rates that bring clean and poor text to their target weights."""
     return mixing.mixed_documents(spark, docs, sf_dir)
 
 

@@ -51,6 +51,20 @@ def test_rates_meet_the_target_shares(spark, most):
     assert mixing_rates(docs.limit(0), labelled, {"fruit": 1.0, "traffic": 1.0}).count() == 0
 
 
+@pytest.mark.parametrize("n_toxic", [1, 60])
+def test_a_corpus_takes_no_toxic_text_and_all_clean_text(spark, tmp_path, n_toxic):
+    # Texts and labels are made up for the test. The first 40 of either kind are labelled; one toxic text is under 1%.
+    # The last text is toxic by its label alone.
+    clean = [(i, f"we walked along the river and had tea number{i}") for i in range(240)]
+    toxic = [(1000 + i, f"you are a vile stupid fool number{i}") for i in range(60)]
+    labelled_only = [(2000, "we walked along the river and had tea")]
+    spark.createDataFrame(clean + toxic + labelled_only, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(d, 1, int(d >= 1000)) for d, _ in clean[:40] + toxic[:40] + labelled_only],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame(clean + toxic[-n_toxic:] + labelled_only, "doc_id long, text string")
+    assert sorted(map(tuple, mixed_documents(spark, docs, str(tmp_path)).collect())) == clean
+
+
 def test_stages_return_the_columns_they_were_given(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -25,6 +25,8 @@ MOST_LABELLED = 8_000
 _CAUTION = 1.0
 #: Target shares of all tokens.
 WEIGHTS = {"clean": 0.98, "poor": 0.01, "toxic": 0.01}
+#: The same for a training corpus, which takes no toxic text, however little there is.
+CORPUS_WEIGHTS = WEIGHTS | {"toxic": 0.0}
 
 
 def _slots(text: str) -> Column:
@@ -96,16 +98,24 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     which sets the total. A rate is a document's expected number of copies, at most ``most``. ``copies`` rounds it up
     or down by a hash of the text, so equal texts are treated alike and the result never changes. A text without
     words counts no tokens; its rate follows from the domains' shares.
+
+    A domain of weight 0 is left out: texts that most likely belong to it have rate 0, whatever its share is. All other
+    texts are fitted to the other domains' targets alone, so none goes for a small chance of belonging to it.
     """
     domains = list(weights)
+    unwanted = [k for k, domain in enumerate(domains) if not weights[domain]]
     model = domain_model(labelled, domains)
     path = f"{fresh_folder(docs.sparkSession, 'mixing')}/probabilities"
     docs.select(F.struct("*").alias("row"), F.size(_slots("text")).cast("long").alias("n_tokens"),
                 domain_probabilities("text", model).alias("probabilities")).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path)
 
+    def wanted(rate: Column) -> Column:
+        likeliest = F.array_position("probabilities", F.array_max("probabilities")) - 1
+        return F.when(likeliest.isin(unwanted), 0.0).otherwise(rate) if unwanted else rate
+
     def tokens(rate: Column) -> list[float]:
-        sums = rows.select(rate.alias("rate"), "n_tokens", "probabilities").agg(
+        sums = rows.select(wanted(rate).alias("rate"), "n_tokens", "probabilities").agg(
             *(F.sum(F.col("rate") * F.col("n_tokens") * F.col("probabilities")[k]) for k in range(len(domains)))).first()
         return [x or 0.0 for x in sums]
 
@@ -115,7 +125,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     steps, before = [], None
     while len(steps) < max_steps:
         now = tokens(_rate(steps, most))
-        excess = [a - b for a, b in zip(now, targets)]
+        excess = [0.0 if k in unwanted else now[k] - targets[k] for k in range(len(domains))]
         # Done when the targets are met, or when limits on rates keep the sums where they are.
         if max(map(abs, excess)) <= 1e-4 * sum(targets) or before and max(
                 abs(a - b) for a, b in zip(now, before)) <= 1e-6 * sum(targets):
@@ -123,7 +133,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
         steps.append([e / max(p, 1.0) for e, p in zip(excess, present)])
         before = now
     chance = F.pmod(F.xxhash64("row.text"), F.lit(1_000_003)) / 1_000_003
-    rated = rows.withColumn("rate", _rate(steps, most))
+    rated = rows.withColumn("rate", wanted(_rate(steps, most)))
     return rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") % 1).cast("int")).cast("int"))
 
 
@@ -145,7 +155,9 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` as often as their rates say."""
-    every = spark.read.parquet(f"{folder}/documents.parquet")
-    rated = mixing_rates(docs, labelled_domains(every, spark.read.parquet(f"{folder}/labels.parquet")))
+    """The rows of ``docs`` as often as their rates say, without those that are labelled toxic or most likely are."""
+    every, labels = (spark.read.parquet(f"{folder}/{table}.parquet") for table in ("documents", "labels"))
+    toxic = labels.where("toxic = 1").select(F.col("doc_id").alias("toxic_id"))
+    others = docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    rated = mixing_rates(others, labelled_domains(every, labels), CORPUS_WEIGHTS)
     return rated.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
