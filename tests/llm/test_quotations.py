@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from trendreport.llm.quotations import conversations_from_quotes
 
 SCHEMA = "message_id string, sent int, text string, depth string"
@@ -42,6 +44,22 @@ def test_a_long_chain_and_a_message_that_most_others_quote(spark):
     assert [r.position for r in many] == list(range(901)) and {r.reply_to for r in many[1:]} == {"hello"}
 
 
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_replies_stay_with_the_latest_of_messages_that_open_alike(spark, merge_partitions):
+    rows, want = [], []
+    for i in range(300):
+        rows += [(f"o{i}", 10 * i, "Hello all"), (f"r{i}", 10 * i + 1, f"> Hello all\nanswer {i}\n\nBest wishes"),
+                 (f"s{i}", 5000 + i, f"> answer {i}\n>\n> Best wishes\nlate {i}\n\nBest wishes")]
+        want += [(f"o{i}", f"o{i}", None), (f"r{i}", f"o{i}", f"o{i}"), (f"s{i}", f"o{i}", f"r{i}")]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, merge_partitions)
+    try:
+        got = rebuilt(spark, [*rows, rows[1]])
+    finally:
+        spark.conf.unset(key)
+    assert sorted({(r.message_id, r.conversation_id, r.reply_to) for r in got}) == sorted(want)
+
+
 def test_nulls_repeated_rows_and_no_rows(spark):
     rows = [("a", 1, "first"), ("a", 1, "first"), ("b", 2, "> first\nsecond"), ("b", 2, "> first\nsecond"),
             (None, None, None), ("n", 3, ""), ("m", 4, ">" * 20_000), ("l", 5, "word " * 100_000)]

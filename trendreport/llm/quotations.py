@@ -1,11 +1,11 @@
 """Conversations rebuilt from messages that quote each other.
 
 A message is cut into passages: lines of one quote level, up to a blank line or another level. Quoted passages are
-matched, by a hash of their words, with the message that first wrote them outside a quote. So every message finds the
-one it answers, and answers form trees. Each tree is a conversation, and only the messages' own words stay in it.
+matched, by a hash of their words, with the latest earlier message that wrote them outside a quote. So every message
+finds the one it answers, and answers form trees. Each tree is a conversation, and only the messages' own words stay in it.
 
-Only the first author of a passage is kept before quotes are joined to it, so a passage that a third of all
-messages quote gives one row for each quote, not one for each pair of messages.
+Authors and quotes of a passage are sorted by time together, and each quote takes the last author before it. So a
+passage that a third of all messages write or quote gives one row for each of them, not one for each pair of messages.
 """
 
 from __future__ import annotations
@@ -92,6 +92,29 @@ def _numbered(placed: DataFrame, path: str) -> DataFrame:
         .withColumn("position", F.col("before") + F.col("inside")).drop("part", "inside", "before")
 
 
+def _with_authors(passages: DataFrame, path: str) -> DataFrame:
+    """Per quoted row of ``passages(message, level, digest)`` that an earlier message wrote: also ``author`` and ``n_authors``.
+
+    These are the latest of the earlier messages that wrote it, and their number. A passage may span many partitions of
+    the sorted table; each is searched on its own, after what the ones before it hold.
+    """
+    passages.repartitionByRange("digest", "message").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    # Equal rows are of one message and count once.
+    ranges = passages.sparkSession.read.parquet(path).repartition("digest", "part").distinct()
+    writer = F.when(F.col("level") == 0, F.col("message"))
+    parts = ranges.groupBy("digest", "part").agg(F.max(writer).alias("author"), F.count(writer).alias("n"))
+    before = Window.partitionBy("digest").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("digest", "part", F.max("author").over(before).alias("carried"),
+                           F.sum("n").over(before).alias("n_carried")).where("carried IS NOT NULL")
+    # A message's quotes come before its own words, which it cannot quote.
+    so_far = Window.partitionBy("digest", "part").orderBy("message", F.desc("level")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = ranges.withColumn("inside", F.max(writer).over(so_far)).withColumn("n_inside", F.count(writer).over(so_far))
+    return found.where("level > 0").join(carried, ["digest", "part"], "left").select(
+        "message", "level", F.coalesce("inside", "carried").alias("author"),
+        (F.col("n_inside") + F.coalesce("n_carried", F.lit(0))).alias("n_authors")).where("author IS NOT NULL")
+
+
 def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """Per row of ``messages(message_id, sent, text)``: its place in a conversation, and its own words.
 
@@ -99,22 +122,21 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     message it answers, or null; ``depth``, the number of messages above it; ``position`` by time, from 0; ``text``
     without quotes.
 
-    A message answers the latest message that wrote one of the passages it quotes at the first level; if none is
-    found, the next level counts. Of messages that wrote the same passage, the earliest counts; it has to be earlier
-    than the quote. Messages of the same time are in order of their ids, and nulls come first. Rows with the same
-    time and id are one message: they share a place, and each comes back with its own text. Other columns are ignored.
+    A message answers the one that wrote a passage it quotes at the first level; if none is found, the next level
+    counts. Of messages that wrote the same passage, the latest before the quote counts. Of several passages, the one
+    that the fewest messages wrote before counts, so a common greeting does not outweigh a message's own words; then
+    the one with the latest author. Messages of the same time are in order of their ids, and nulls come first. Rows with
+    the same time and id are one message: they share a place, and each comes back with its own text. Other columns are
+    ignored.
     """
     path = fresh_folder(messages.sparkSession, "quotations")
     rows = messages.select(F.struct("sent", "message_id").alias("message"), "text")
     rows.select("message", F.explode(_passages("text")).alias("passage")).select("message", "passage.*") \
         .write.parquet(f"{path}/passages")
     passages = messages.sparkSession.read.parquet(f"{path}/passages")
-    # As a table, the authors are a side of their own in the join, whose other side can then be split at hot passages.
-    passages.where("level = 0").groupBy("digest").agg(F.min("message").alias("author")).write.parquet(f"{path}/authors")
-    authors = messages.sparkSession.read.parquet(f"{path}/authors")
-    nearest = F.max(F.struct(-F.col("level"), F.col("author"))).alias("nearest")
-    replies = passages.where("level > 0").join(authors, "digest").where("author < message") \
-        .groupBy("message").agg(nearest).select("message", F.col("nearest.author").alias("answers"))
+    nearest = F.max(F.struct(-F.col("level"), -F.col("n_authors"), F.col("author"))).alias("nearest")
+    replies = _with_authors(passages, f"{path}/ranges").groupBy("message").agg(nearest) \
+        .select("message", F.col("nearest.author").alias("answers"))
     trees = _to_first(replies, f"{path}/trees")
     placed = rows.select("message").distinct().join(trees, "message", "left").select(
         "message", "answers", F.coalesce("root", "message").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"))
