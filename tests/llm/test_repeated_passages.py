@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from trendreport.llm.repeated_passages import remove_repeated_passages
+from pyspark.sql import functions as F
+
+from trendreport.llm.repeated_passages import packed_runs, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, n_words string"
 
@@ -55,6 +57,19 @@ def test_one_passage_in_most_documents_and_one_very_long_text(spark):
     assert all(got[d].kept_text == f"own{d} end{d}" for d in range(1, 3000))
 
 
+def test_a_short_line_among_other_words_does_not_gather_their_runs(spark):
+    pick = random.Random(7)
+    own = lambda: " ".join(f"w{pick.randrange(10**6)}" for _ in range(25))
+    rows = [(d, f"{own()} a line of ten words that very many documents hold {own()}") for d in range(400)]
+    rows += [(1000 + d, f"{own()} {rows[d][1]}") for d in range(20)]
+    df = spark.createDataFrame([(*r, None) for r in rows], SCHEMA).repartition(5)
+    keyed = df.select("doc_id", F.hash("text").alias("text_key"), "text")
+    largest = lambda most: packed_runs(keyed, 20, most).where("runs IS NOT NULL").groupBy("run_key") \
+        .agg(F.sum(F.col("until") - F.col("first")).alias("n")).agg(F.max("n")).first()[0]
+    assert largest(10**6) > 300 and largest(100) <= 100
+    assert sorted(tuple(r) for r in remove_repeated_passages(df, 20, 100).collect()) == by_hand(rows, 20)
+
+
 def test_rows_without_an_id_and_repeated_rows_stay_whole(spark):
     text = "one two three four"
     df = spark.createDataFrame([(None, text, None), (1, text, None), (1, text, None), (2, text, None)], SCHEMA)

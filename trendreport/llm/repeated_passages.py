@@ -10,6 +10,8 @@ All runs of all documents have to meet their equals, which as single rows would
   one row that packs their run hashes.
 - Runs repeated inside one batch are settled there. Only the copy in the batch's first document is sent, so a
   passage that a third of all documents share costs a row per batch, not a row per document.
+- A short line that many documents hold among other words is the smallest hash of very many different runs. Such
+  hashes are found by a count beforehand, and their runs travel one by one, each under a hash of its own.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ from pyspark.sql import functions as F
 from trendreport.llm.words import hash_runs, hash_words, mixed, slices, split_words
 
 _PACKED = "run_key long, doc_id long, text_key int, first int, until int, runs binary"
+_COUNTS = "run_key long, n long"
 _INTERVALS = "doc_id long, text_key int, first int, until int"
 # Six bytes of a run's hash travel; the 64-bit key, a hash of other words of the run, has to be equal as well.
 _HASH_BYTES = 6
+#: Most runs that travel under one shuffle key, unless they are equal.
+MOST_RUNS = 1_000_000
 
 
 def _text_key(text: Column) -> Column:
@@ -52,9 +57,26 @@ def _merged(at: np.ndarray, group: np.ndarray, window: int) -> tuple[np.ndarray,
     return group[first], at[first], at[last] + window
 
 
-def _packed_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows of packed run hashes, and (with null ``runs``) the intervals that the batch itself settles."""
+def _run_keys(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every run of words: the smallest hash of a few words inside it."""
     part = max(1, window // 5)
+    return _smallest_within(hash_runs(hashes, part), window - part + 1)
+
+
+def _counted_keys(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        words = split_words(batch["text"])
+        at = words.spans(window) if len(words.start) >= window else ()
+        if len(at):
+            keys, n = np.unique(_run_keys(hash_words(words), window)[at], return_counts=True)
+            yield _batch(_COUNTS, keys.view(np.int64), n)
+
+
+def _packed_runs(batches: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of packed run hashes, and (with null ``runs``) the intervals that the batch itself settles.
+
+    Runs whose key is one of ``crowded`` get keys of their own.
+    """
     for batch in slices(batches, "text"):
         batch = batch.sort_by("doc_id")
         ids, text_keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
@@ -66,7 +88,8 @@ def _packed_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         if not len(at):
             continue
         runs = hash_runs(hashes, window)[at]
-        keys = _smallest_within(hash_runs(hashes, part), window - part + 1)[at]
+        keys = _run_keys(hashes, window)[at]
+        keys = np.where(np.isin(keys, crowded), mixed(runs ^ mixed(keys)), keys)
         text = words.text[at]
         inside = at - words.first[text]
 
@@ -147,7 +170,19 @@ def _repeated_intervals(batches: Iterator[pa.RecordBatch], window: int) -> Itera
         held_key, held_runs, held_ids = last_key, every[order[new]][open_], first_id[open_]
 
 
-def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
+def packed_runs(docs: DataFrame, window: int, most_runs: int = MOST_RUNS) -> DataFrame:
+    """All runs of ``docs(doc_id, text_key, text)``, packed under keys that equal runs share.
+
+    Different runs share a key only if it has at most ``most_runs`` in all. The keys with more, which are collected, are
+    at most one for every ``most_runs`` words of the corpus.
+    """
+    counts = docs.select("text").mapInArrow(lambda batches: _counted_keys(batches, window), _COUNTS)
+    crowded = counts.groupBy("run_key").agg(F.sum("n").alias("n")).where(F.col("n") > most_runs).select("run_key").collect()
+    keys = np.array([r.run_key for r in crowded], np.int64).view(np.uint64)
+    return docs.mapInArrow(lambda batches: _packed_runs(batches, window, keys), _PACKED)
+
+
+def repeated_intervals(docs: DataFrame, window: int = 50, most_runs: int = MOST_RUNS) -> DataFrame:
     """Word intervals ``[first, until)`` of ``docs(doc_id, text)`` that repeat a document with a smaller id.
 
     Intervals of one document may touch or overlap. Rows without an id or text have none. Documents with the same id
@@ -155,8 +190,7 @@ def repeated_intervals(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()) \
         .select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text")).alias("text_key"), "text")
-    packed = known.mapInArrow(lambda batches: _packed_runs(batches, window), _PACKED)
-    return packed.repartition("run_key").sortWithinPartitions("run_key", "doc_id") \
+    return packed_runs(known, window, most_runs).repartition("run_key").sortWithinPartitions("run_key", "doc_id") \
         .mapInArrow(lambda batches: _repeated_intervals(batches, window), _INTERVALS)
 
 
@@ -184,14 +218,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=[*[c for c in batch.schema.names if c not in ("text", "cuts")], "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, most_runs: int = MOST_RUNS) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id, n_words, n_removed, kept_text``.
 
     ``kept_text`` holds the words that stay, joined by one space. A null text has no words and gives an empty one. A
     row without an id stays whole. Other columns of ``docs`` are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text")).alias("text_key"), "text")
-    cuts = repeated_intervals(docs, window).groupBy("doc_id", "text_key") \
+    cuts = repeated_intervals(docs, window, most_runs).groupBy("doc_id", "text_key") \
         .agg(F.collect_list(F.struct("first", "until")).alias("cuts"))
     return rows.join(cuts, ["doc_id", "text_key"], "left").select("doc_id", "text", "cuts") \
         .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
