@@ -3,32 +3,15 @@
 from __future__ import annotations
 
 import random
-import re
 
 import pytest
 
+from tests.llm.checks import grouped_by_hand
 from trendreport.llm.near_copies import near_copies, without_near_copies
 
 SCHEMA = "doc_id long, text string, node string"
 
 
-def shingles(text, size):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
-
-
-def by_hand(rows, size):
-    sets = [shingles(text, size) for _, text in rows]
-    component = list(range(len(rows)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b) and component[i] != component[j]:
-                old, new = component[i], component[j]
-                component = [new if c == old else c for c in component]
-    smallest = {c: min(rows[i][0] for i, own in enumerate(component) if own == c) for c in component}
-    return sorted((doc, len(s), smallest[c], smallest[c] == doc) for (doc, _), s, c in zip(rows, sets, component))
-
-
 @pytest.mark.parametrize("size", [2, 5])
 def test_matches_comparing_all_pairs(spark, size):
     pick = random.Random(size)
@@ -43,7 +26,7 @@ def test_matches_comparing_all_pairs(spark, size):
     pick.shuffle(rows)
     df = spark.createDataFrame([(*row, "clash") for row in rows], SCHEMA).repartition(6)
     got = sorted(tuple(r) for r in near_copies(df, size).drop("text_key").collect())
-    assert got == by_hand(rows, size)
+    assert got == [(*row, row[0] == row[2]) for row in grouped_by_hand(rows, size, percent=80)]
 
 
 def test_a_row_of_each_group_stays_whole(spark):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendreport.llm.components import connected_components
-from trendreport.llm.words import hash_runs, hash_words, mixed, slices, split_words
+from trendreport.llm.words import mixed, shingle_sets, slices
 from trendreport.sources.outputs import fresh_folder
 
 #: With 32 bands of 5 minima, two texts at a similarity of 0.8 miss each other with a chance of 3 in a million.
@@ -40,31 +40,9 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different runs of ``size`` words of every text as hashes, and each text's first one.
-
-    A text of fewer words, but not none, has all its words as one run.
-    """
-    words = split_words(texts, lower=True)
-    hashes, n = hash_words(words), words.per_text
-    at = words.spans(size)
-    runs, text = [hash_runs(hashes, size)[at]], [words.text[at]]
-    for fewer in range(1, size):
-        short = np.flatnonzero(n == fewer)
-        if len(short):
-            runs.append(mixed(hash_runs(hashes, fewer)[words.first[short]] + np.uint64(fewer)))
-            text.append(short)
-    runs, text = np.concatenate(runs), np.concatenate(text)
-    order = np.lexsort((runs, text))
-    runs, text = runs[order], text[order]
-    new = np.ones(len(runs), bool)
-    new[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
-    return runs[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
-
-
 def _fingerprints(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        runs, first = _shingles(batch["text"], size)
+        runs, first = shingle_sets(batch["text"], size)
         n = np.diff(first)
         some = np.flatnonzero(n)
         minima = np.zeros((_MINIMA, len(n)), np.uint32)
@@ -112,7 +90,7 @@ def _maybe_similar(a: str, b: str, percent: int) -> Column:
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(slices(batches, "text_a"), "text_b"):
-        (a, first_a), (b, first_b) = (_shingles(batch[name], size) for name in ("text_a", "text_b"))
+        (a, first_a), (b, first_b) = (shingle_sets(batch[name], size) for name in ("text_a", "text_b"))
         pair = np.concatenate([np.repeat(np.arange(batch.num_rows), np.diff(first)) for first in (first_a, first_b)])
         runs = np.concatenate([a, b])
         order = np.lexsort((runs, pair))

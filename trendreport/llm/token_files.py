@@ -19,13 +19,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendreport.llm.tokenizer_files import load_tokenizer, tokenizer_text
-from trendreport.llm.words import slices
+from trendreport.llm.words import byte_strings, cut_at_spaces, slices
 from trendreport.sources.outputs import fresh_folder
 
 BLOCK_IDS = 65_536
@@ -37,95 +36,67 @@ _CHUNK_TYPE = pa.schema([
     ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
     ("blocks", pa.list_(pa.struct([("n_ids", pa.int32()), ("planes", pa.list_(pa.binary()))])))])
 
-# A space that no other white space follows starts a new piece for the byte-level pre-tokenizer.
-_PIECE = re.compile(r"(?= \S)")
-_MORE_THAN_SPACES_BETWEEN_WORDS = re.compile(r" (?!\S)")
 # Between a letter and ASCII punctuation the pre-tokenizer always cuts.
-_WORD_AND_REST = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)", re.DOTALL)
+_WORD_AND_REST = re.compile(rb"([ \n]?[A-Za-z\x80-\xff]*[A-Za-z])([!-/:-@\[-`{-~].*)", re.DOTALL)
 
 
 class Encoder:
     """The library's ids of texts, as little-endian 32-bit integers.
 
-    Byte-level tokenizers never join a word with what stands before its space, so texts are cut there and each
-    different piece is encoded once. New pieces are encoded as one long text with a special token between them, whose
-    id then tells where each one ends. Other tokenizers get whole texts. Up to about ``most`` pieces are remembered.
+    Byte-level tokenizers never join a word with the white space after it, so texts are cut there and each different
+    piece is encoded once. New pieces are encoded as one long text with a special token between them, whose id then
+    tells where each one ends. Other tokenizers get whole texts. Up to about ``most`` pieces are remembered.
     """
 
     def __init__(self, text: str, most: int = 600_000):
-        self.tokenizer, self.most = load_tokenizer(text), most
-        # Ids of what follows a space, by the text after it, and of what follows a word at once.
-        self.pieces, self.rests = {}, {}
+        self.tokenizer, self.pieces, self.most = load_tokenizer(text), {}, most
         added = self.tokenizer.get_added_tokens_decoder()
         self.between, self.between_id = next(((t.content, i) for i, t in added.items() if t.special), (None, None))
         self.by_piece = (
             self.between is not None and self.tokenizer.normalizer is None
-            and not any(" " in t.content or t.lstrip or t.rstrip or t.single_word for t in added.values())
+            and not any(re.search(r"\s", t.content) or t.lstrip or t.rstrip or t.single_word for t in added.values())
             and re.match(r"ByteLevel\(add_prefix_space=False, trim_offsets=\w+, use_regex=True\)$",
                          str(self.tokenizer.pre_tokenizer)) is not None)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, known: dict[str, bytes], new: list[str], before: str) -> None:
-        """Add the ids of ``new`` texts, each with ``before`` in front, to ``known``."""
-        for text in new:
-            if self.between in text:
-                known[text] = self._ids(before + text).tobytes()
-        new = [text for text in new if self.between not in text]
-        for a in range(0, len(new), 2000):
-            some = new[a:a + 2000]
-            ids = self._ids(before + (self.between + before).join(some) + self.between)
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of new pieces."""
+        between = self.between.encode()
+        self.pieces.update((piece, self._ids(piece.decode()).tobytes()) for piece in new if between in piece)
+        plain = [piece for piece in new if between not in piece]
+        for a in range(0, len(plain), 2000):
+            some = plain[a:a + 2000]
+            ids = self._ids((between.join(some) + between).decode())
             ends = (np.flatnonzero(ids == self.between_id) * 4).tolist()
             data = ids.tobytes()
-            known.update((text, data[a:b]) for text, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
+            self.pieces.update((piece, data[a:b]) for piece, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
 
-    def _learn_pieces(self, new: list[str]) -> None:
-        """Encode pieces from their parts: a word, and the punctuation and text after it."""
-        cut = {piece: match.groups() for piece in new if (match := _WORD_AND_REST.fullmatch(piece))}
-        words = {word for word, _ in cut.values()}.union(piece for piece in new if piece not in cut)
-        self._learn(self.pieces, list(words - self.pieces.keys()), " ")
-        self._learn(self.rests, list({rest for _, rest in cut.values()} - self.rests.keys()), "")
-        self.pieces.update((piece, self.pieces[word] + self.rests[rest]) for piece, (word, rest) in cut.items())
+    def _learn_parts(self, new: list[bytes]) -> None:
+        """Remember new pieces by their parts: a word, and the punctuation and text after it."""
+        cut = [(piece, *match.groups()) for piece in new if (match := _WORD_AND_REST.fullmatch(piece))]
+        whole = set(new).difference(piece for piece, _, _ in cut)
+        self._learn(whole.union(part for _, *parts in cut for part in parts) - self.pieces.keys())
+        self.pieces.update((piece, self.pieces[word] + self.pieces[rest]) for piece, word, rest in cut)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and where each text's ids end. A null text has none."""
-        texts = texts.fill_null("")
         if not self.by_piece:
-            ids = [self._ids(text) for text in texts.to_pylist()]
+            ids = [self._ids(text) for text in texts.fill_null("").to_pylist()]
             return np.concatenate([np.zeros(0, "<u4"), *ids]), np.cumsum([len(i) for i in ids], dtype=np.int64)
-        if len(self.pieces) + len(self.rests) > self.most:
+        if len(self.pieces) > self.most:
             self.pieces.clear()
-            self.rests.clear()
-        lists = _cut(texts)
-        pieces, ends = lists.flatten(), lists.offsets.to_numpy()
-        # A text's first piece has no space before it, so it is encoded on its own.
-        first = np.zeros(len(pieces), bool)
-        first[ends[:-1]] = True
-        alone = pieces.filter(pa.array(first)).to_pylist()
-        coded = pc.if_else(pa.array(first), pa.scalar(None, pieces.type), pieces).dictionary_encode()
-        different = coded.dictionary.to_pylist()
-        self._learn_pieces([piece for piece in different if piece not in self.pieces])
-        ids = [self.pieces[piece] for piece in different] + [self._ids(text).tobytes() for text in alone]
-        at = coded.indices.fill_null(0).to_numpy().copy()
-        at[first] = len(different) + np.arange(len(alone))
-        joined = pa.array(ids, pa.large_binary()).take(pa.array(at))
+        pieces, first = cut_at_spaces(texts)
+        if not len(pieces):
+            return np.zeros(0, "<u4"), np.zeros(len(texts), np.int64)
+        coded = pieces.dictionary_encode()
+        different = byte_strings(coded.dictionary)
+        self._learn_parts([piece for piece in different if piece not in self.pieces])
+        joined = pa.array([self.pieces[piece] for piece in different], pa.large_binary()).take(coded.indices)
         _, offsets, data = joined.buffers()
         byte_ends = np.frombuffer(offsets, np.int64, len(joined) + 1)
-        return np.frombuffer(data, "<u4", byte_ends[-1] // 4), byte_ends[ends[1:]] // 4
-
-
-def _cut(texts: pa.Array) -> pa.ListArray:
-    """The pieces of every text, without the space that starts all but the first."""
-    lists = pc.split_pattern(texts, " ")
-    strings = texts.to_pylist()
-    other = [i for i, text in enumerate(strings) if _MORE_THAN_SPACES_BETWEEN_WORDS.search(text)]
-    if not other:
-        return lists
-    cut = pa.array([[piece[i > 0:] for i, piece in enumerate(_PIECE.split(strings[at]))] for at in other], lists.type)
-    order = np.arange(len(texts))
-    order[other] = len(texts) + np.arange(len(other))
-    return pa.concat_arrays([lists, cut]).take(pa.array(order))
+        return np.frombuffer(data, "<u4", byte_ends[-1] // 4), byte_ends[first[1:]] // 4
 
 
 @lru_cache(maxsize=1)
@@ -187,7 +158,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, bits
         yield packed(shard)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, bits: int = 1) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, bits: int = 8) -> None:
     """Encode ``docs(doc_id, text)`` in ascending order of ids and write a token file set to the new folder ``path``.
 
     ``tokenizer`` is the content of a tokenizer's .json file. ``end_id`` is added to every document; a null text has

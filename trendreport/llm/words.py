@@ -26,6 +26,10 @@ NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0
 # Words of up to this many bytes are hashed eight bytes at a time; longer ones are rare and hashed one by one.
 _LONG_WORD = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_BREAKS = np.isin(np.arange(256), [0x20, 0x0A])
+_WHITE = np.isin(np.arange(256), [*SPACES, *range(0x1C, 0x20)])
+# The byte before the last one of every white space character outside ASCII; some other characters have it as well.
+_MAYBE_WHITE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _MASK = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
@@ -85,6 +89,29 @@ def split_words(texts: pa.Array, separators: bytes = SPACES, lower: bool = False
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
+def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each space or line feed that follows anything but white space.
+
+    Returns all pieces, as bytes, and for each text the index of its first one. The pieces of a text make up the text.
+    """
+    data, offsets = text_bytes(texts)
+    before, last = np.append(np.zeros(2, np.uint8), data)[:-2], np.append(np.zeros(1, np.uint8), data)[:-1]
+    cut = _BREAKS[data] & ~_WHITE[last] & ~((last >= 0x80) & _MAYBE_WHITE[before])
+    cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    start = np.flatnonzero(cut)
+    limits = pa.py_buffer(np.append(start, len(data)).astype(np.int64))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(start), [None, limits, pa.py_buffer(np.ascontiguousarray(data))])
+    return pieces, np.searchsorted(start, offsets)
+
+
+def byte_strings(values: pa.Array) -> list[bytes]:
+    """The values of a large binary array without nulls, much faster than Arrow's own conversion."""
+    _, offsets, data = values.buffers()
+    limits = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset).tolist() if len(values) else [0]
+    data = data.to_pybytes() if data is not None else b""
+    return [data[a:b] for a, b in zip(limits, limits[1:])]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit value over all its bits, one to one."""
     x = x ^ (x >> np.uint64(30))
@@ -143,6 +170,28 @@ def hash_runs(hashes: np.ndarray, n: int) -> np.ndarray:
         base, width = base * base % 2**64, width * 2
 
 
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of ``size`` words of every text as hashes, and each text's first one.
+
+    A text of fewer words, but not none, has all its words as one run.
+    """
+    words = split_words(texts, lower=True)
+    hashes, n = hash_words(words), words.per_text
+    at = words.spans(size)
+    runs, text = [hash_runs(hashes, size)[at]], [words.text[at]]
+    for fewer in range(1, size):
+        short = np.flatnonzero(n == fewer)
+        if len(short):
+            runs.append(mixed(hash_runs(hashes, fewer)[words.first[short]] + np.uint64(fewer)))
+            text.append(short)
+    runs, text = np.concatenate(runs), np.concatenate(text)
+    order = np.lexsort((runs, text))
+    runs, text = runs[order], text[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+    return runs[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about ``max_bytes`` of text, or one longer text; no row is lost."""
     for batch in batches:
