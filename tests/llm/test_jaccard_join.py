@@ -58,5 +58,5 @@ def test_rows_without_an_id_take_part_but_name_no_component(spark):
 
 def test_cost_sets_the_boundary():
     assert light_up_to({}, 90) == 0
-    assert 9 <= light_up_to({n: 100 for n in range(1, 41)}, 90) < 40
-    assert light_up_to({12: 1000}, 90) >= 12 or light_up_to({12: 1000}, 90) == 0
+    assert 10 <= light_up_to({n: 100 for n in range(1, 41)}, 90) < 30  # from 30 on, a set has thousands of subsets
+    assert light_up_to({35: 100}, 90) < 32  # in lists only

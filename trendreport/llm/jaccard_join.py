@@ -36,9 +36,11 @@ SLOT_BITS = 22
 _CHUNKS = 16
 #: No set above this size is light, whatever the cost.
 MOST_LIGHT = 40
-# A list entry is read, led and compared, where a subset is only grouped.
-_ENTRY_COST = 4
-_SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>"
+# A list entry goes through four times as many joins as a subset, and what it meets there is compared in full.
+_ENTRY_COST = 12
+# A bit for each of these slots says whether an odd number of a set's runs fall into it.
+_PARITY_BITS = 512
+_SETS = "doc_id long, n_shingles long, digest binary, parity array<long>, shingles array<long>"
 
 
 def _least_common(n: int | np.ndarray, percent: int):
@@ -50,6 +52,14 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
+def _smaller(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece has about ``most`` runs, or one longer set."""
+    for batch in batches:
+        piece = np.cumsum(batch["n_shingles"].to_numpy()) // most
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Each text's runs as sorted hashes, and a 128-bit digest by which equal sets are found."""
     for batch in slices(batches, "text"):
@@ -60,9 +70,12 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         for half, salt in enumerate((0x2545F4914F6CDD1D, 0x6A09E667F3BCC909)):
             if len(some):
                 digest[some, half] = np.add.reduceat(mixed(runs ^ np.uint64(salt)), first[some])
+        slot = np.repeat(np.arange(len(n)), n) * _PARITY_BITS + (runs & np.uint64(_PARITY_BITS - 1)).astype(np.int64)
+        parity = np.packbits(np.bincount(slot, minlength=len(n) * _PARITY_BITS).astype(np.uint8) & 1).view("<i8")
         digests = [row.tobytes() if k else None for row, k in zip(digest, n.tolist())]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n, pa.int64()), pa.array(digests, pa.binary()), _lists(runs.view(np.int64), first)],
+            [batch["doc_id"], pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
+             _lists(parity, np.arange(len(n) + 1) * (_PARITY_BITS // 64)), _lists(runs.view(np.int64), first)],
             names=[field.split()[0] for field in _SETS.split(", ")])
 
 
@@ -73,7 +86,7 @@ def _slot(runs: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the runs of one task fall into each slot, in compressed chunks of slots."""
     counts = np.zeros(1 << SLOT_BITS, np.int64)
-    for batch in batches:
+    for batch in _smaller(batches):
         counts += np.bincount(_slot(batch["shingles"].flatten().to_numpy().view(np.uint64)), minlength=len(counts))
     chunks = [zstandard.compress(chunk.tobytes(), 1) for chunk in np.split(counts, _CHUNKS)]
     yield pa.RecordBatch.from_arrays([pa.array(range(_CHUNKS), pa.int32()), pa.array(chunks, pa.binary())],
@@ -93,9 +106,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def run_frequencies(sets: DataFrame) -> np.ndarray:
-    """For each slot, how many runs of all ``sets(shingles)`` fall into it."""
+    """For each slot, how many runs of all ``sets(n_shingles, shingles)`` fall into it."""
     schema = "chunk int, counts binary"
-    parts = sets.select("shingles").mapInArrow(_count, schema).repartition(_CHUNKS, "chunk").mapInArrow(_add_up, schema)
+    parts = sets.select("n_shingles", "shingles").mapInArrow(_count, schema).repartition(_CHUNKS, "chunk").mapInArrow(_add_up, schema)
     found = {row.chunk: np.frombuffer(row.counts, "<u4") for row in parts.collect()}
     empty = np.zeros((1 << SLOT_BITS) // _CHUNKS, "<u4")
     return np.concatenate([found.get(chunk, empty) for chunk in range(_CHUNKS)])
@@ -138,7 +151,7 @@ def _subsets(batches: Iterator[pa.RecordBatch], light: int, percent: int) -> Ite
 
 def _entries(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """The rarest runs of every set, and each one's place among all runs of the set, from rare to frequent."""
-    for batch in batches:
+    for batch in _smaller(batches):
         lists = batch["shingles"]
         runs, n = lists.flatten().to_numpy().view(np.uint64), batch["n_shingles"].to_numpy()
         of = np.repeat(np.arange(len(n)), n)
@@ -156,6 +169,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * common >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar by their parity bits: they have at least as many different runs as different bits."""
+    apart = F.expr(" + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(_PARITY_BITS // 64)))
+    return (100 + percent) * apart <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
 def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``doc_id, n_shingles, component_id``.
 
@@ -205,9 +224,12 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
         F.max(F.struct("met", "node", "place", "n")).alias("leader"))
     listed = stored(listed.drop("length").join(leaders.select("run", "leader"), "run"), "led-entries")
 
+    marks = sets.join(nodes, "node", "left_semi").select("node", F.struct("n_shingles", "parity").alias("mark"))
+
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of ``pairs(a, b)`` whose whole sets have enough in common."""
-        pairs = stored(pairs.distinct(), f"{name}-pairs")
+        """Those of ``pairs(a, b)`` whose whole sets have enough in common; most others differ in too many parity bits."""
+        pairs = stored(pairs.distinct().join(marks.toDF("a", "of_a"), "a").join(marks.toDF("b", "of_b"), "b")
+                       .where(_may_be_similar("of_a", "of_b", percent)).select("a", "b"), f"{name}-pairs")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         whole = stored(sets.join(needed, "node", "left_semi").select("node", "n_shingles", "shingles"), f"{name}-sets")
         common = F.size(F.array_intersect("runs_a", "runs_b"))
