@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from trendreport.llm.tokenizer_files import tokenizer_text
-from trendreport.llm.words import byte_strings, cut_at_spaces, slices
+from trendreport.llm.words import byte_strings, cut_at_spaces, ends_in_word, slices
 from trendreport.sources.outputs import fresh_folder
 
 #: Pairs of tokens, the most frequent ones, that are sent to every executor (24 MB).
@@ -80,7 +80,7 @@ class Aligner:
     Up to about ``most`` pieces of text are remembered with their groups and links.
     """
 
-    def __init__(self, a: str, b: bytes, most: int = 500_000):
+    def __init__(self, a: str, b: bytes, most: int = 300_000):
         model, letters = json.loads(a)["model"], byte_letters()
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items()
                  if set(token) <= letters.keys()}
@@ -92,49 +92,62 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in piece.lstrip("▁") or "\n" in piece for piece in pieces):
             raise ValueError("the model has pieces that go over a space or line feed")
-        self.a_bytes = {i: token for token, i in ranks.items()}
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(pieces)]
+        by_id = {i: token for token, i in ranks.items()}
+        self.a_bytes = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
+        self.b_bytes = pa.array([bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                                 for i, piece in enumerate(pieces)], pa.large_binary())
         self.space = self.b.piece_to_id("▁")
         self.known, self.most = {}, most
 
-    def _b_ids(self, pieces: list[str]) -> list[list[int]]:
-        """The model puts a space before every text: it stands for a piece's own, or is taken off again."""
-        ids = self.b.encode([piece.removeprefix(" ") for piece in pieces], num_threads=1)
-        return [own[1:] if piece[0] != " " else own or [self.space] for piece, own in zip(pieces, ids)]
+    def _ids(self, text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of a text by both tokenizers, or None if their tokens do not give the text back.
+
+        The model puts a space before every text: it stands for the text's own, or is taken off again.
+        """
+        whole = text.decode()
+        a, b = self.a.encode_ordinary(whole), self.b.encode(whole.removeprefix(" "))
+        b = b[1:] if whole[0] != " " else b or [self.space]
+        ids = np.array(a, np.int64), np.array(b, np.int64)
+        given_back = (tokens.take(pa.array(own)).buffers()[2].to_pybytes() for tokens, own in zip((self.a_bytes, self.b_bytes), ids))
+        return ids if all(back == text for back in given_back) else None
 
     def _learn(self, new: list[bytes]) -> None:
-        """Remember each piece's groups as text, links, and numbers of tokens and groups; or None if tokens differ from it."""
-        texts = [piece.decode() for piece in new]
-        a, b = self.a.encode_ordinary_batch(texts, num_threads=1), self._b_ids(texts)
-        right = [b"".join(map(self.a_bytes.__getitem__, own_a)) == piece == b"".join(map(self.b_bytes.__getitem__, own_b))
-                 for piece, own_a, own_b in zip(new, a, b)]
-        self.known.update((piece, None) for piece, same in zip(new, right) if not same)
-        rows = [row for row, same in zip(zip(new, a, b), right) if same]
-        if not rows:
+        """Remember each piece's groups as text, links, and numbers of tokens and groups; or None if tokens differ from it.
+
+        Pieces that end in a word are encoded many at once, as both tokenizers cut between them.
+        """
+        joined = [piece for piece in new if ends_in_word(piece)]
+        units = [joined[a:a + 1000] for a in range(0, len(joined), 1000)]
+        units += [[piece] for piece in set(new).difference(joined)]
+        encoded = []
+        for unit in units:
+            if ids := self._ids(b"".join(unit)):
+                encoded.append((unit, ids))
+            else:
+                encoded += [([piece], self._ids(piece)) for piece in unit]
+        self.known.update((piece, None) for unit, ids in encoded if not ids for piece in unit)
+        right = [(unit, ids) for unit, ids in encoded if ids]
+        if not right:
             return
-        new, a, b = zip(*rows)
-
-        def flat(ids: tuple[list[int]], sizes: dict[int, int] | list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            every = np.fromiter((i for own in ids for i in own), np.int64)
-            return every, np.cumsum(sizes[every]), np.append(0, np.cumsum([len(own) for own in ids]))
-
-        a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
-        a_sizes[list(self.a_bytes)] = [len(token) for token in self.a_bytes.values()]
-        (a, a_ends, a_limits), (b, b_ends, b_limits) = flat(a, a_sizes), flat(b, np.array([len(token) for token in self.b_bytes]))
+        new = [piece for unit, _ in right for piece in unit]
+        a, b = (np.concatenate(ids) for ids in zip(*(ids for _, ids in right)))
+        ends = np.cumsum([len(piece) for piece in new])
+        a_ends, b_ends = (np.cumsum(pc.binary_length(tokens).to_numpy()[ids]) for tokens, ids in ((self.a_bytes, a), (self.b_bytes, b)))
+        a_limits, b_limits = (np.append(0, np.searchsorted(own, ends) + 1) for own in (a_ends, b_ends))
         groups = shared_groups(a_ends, b_ends, a_limits, b_limits)
         # Between two neighbouring ends of either kind lies what one pair of tokens has in common.
-        ends = np.union1d(a_ends, b_ends)
-        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
-        link_limits = np.append(0, np.searchsorted(ends, a_ends[a_limits[1:] - 1]) + 1) * 8
+        shared = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, shared)] << 32 | b[np.searchsorted(b_ends, shared)]
+        link_limits = np.append(0, np.searchsorted(shared, ends) + 1) * 8
         # Each token as text, with the sign before it: group by group, those of a before those of b.
         signs = [np.full(len(ids), ord(","), np.uint8) for ids in (a, b)]
         signs[0][groups[:, 0]], signs[1][groups[:, 2]] = ord(";"), ord("|")
-        of_a, of_b = np.repeat(np.arange(len(groups)), groups[:, 1] - groups[:, 0]), np.repeat(
-            np.arange(len(groups)), groups[:, 3] - groups[:, 2])
-        order = np.argsort(np.concatenate([np.arange(len(a)) + groups[of_a, 2], np.arange(len(b)) + groups[of_b, 1]]))
+        of_a, of_b = (np.repeat(np.arange(len(groups)), groups[:, i + 1] - groups[:, i]) for i in (0, 2))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + groups[of_a, 2]] = np.arange(len(a))
+        order[np.arange(len(b)) + groups[of_b, 1]] = len(a) + np.arange(len(b))
         sign = pa.array(np.concatenate(signs)[order].view("S1").astype("U1"))
-        shown = pc.binary_join_element_wise(sign, pa.array(np.concatenate([a, b])[order]).cast(pa.string()), "").cast(pa.large_binary())
+        shown = pc.binary_join_element_wise(sign, pa.array(np.concatenate([a, b])[order]).cast(pa.string()), "").cast(pa.large_string())
         _, offsets, text = shown.buffers()
         text, links = text.to_pybytes(), links.tobytes()
         text_limits = np.frombuffer(offsets, np.int64, len(shown) + 1)[a_limits + b_limits].tolist()
@@ -172,9 +185,10 @@ class Aligner:
         kept = right[text]
         every = pa.array(links, pa.large_binary()).take(pa.array(at[kept]))
         every = np.frombuffer(every.buffers()[2] or b"", np.int64) if len(every) else np.zeros(0, np.int64)
-        pair, code = np.unique(every, return_inverse=True)
+        coded = pa.array(every).dictionary_encode()
+        pair = coded.dictionary.to_numpy()
         of = np.repeat(text[kept], n_links[at[kept]])
-        key, times = np.unique(of * max(1, len(pair)) + code, return_counts=True)
+        key, times = np.unique(of * len(pair) + coded.indices.to_numpy(), return_counts=True)
         ends = pa.array(np.searchsorted(key, np.arange(len(texts) + 1) * max(1, len(pair))), pa.int32())
         return [*(pa.array(values) for values in totals), pa.array(sums, pa.string()),
                 pa.ListArray.from_arrays(ends, pa.array(pair[key % max(1, len(pair))])),

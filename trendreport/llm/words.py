@@ -104,6 +104,11 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(start, offsets)
 
 
+def ends_in_word(piece: bytes) -> bool:
+    """Whether a piece ends in anything but white space, so that :func:`cut_at_spaces` may cut after it."""
+    return piece[-1] > 0x20 if piece[-1] < 0x80 else not _MAYBE_WHITE[piece[-2]]
+
+
 def byte_strings(values: pa.Array) -> list[bytes]:
     """The values of a large binary array without nulls, much faster than Arrow's own conversion."""
     _, offsets, data = values.buffers()
