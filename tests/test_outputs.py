@@ -9,14 +9,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tests.made_up import RUNS, figure_lines, write_tables
 from trendreport.functions.kinds import BAND_LABELS, HOME
 from trendreport.functions.rows import ROWS, collect_rows
 from trendreport.operators.quality import section_sizes
-from trendreport.plans import assets, copies, runs
+from trendreport.plans import assets, copies, run_files, runs
 from trendreport.sources import outputs
+from trendreport.sources.named_files import path_below, write_named_files
 from trendreport.sources.tables import load_tables
 
 
@@ -37,34 +37,84 @@ def _files(folder, pattern):
     return sorted(glob.glob(os.path.join(folder, pattern)))
 
 
-def test_runs_leave_one_copy_per_folder_and_one_report_line(spark, tables_folder, scratch):
+def _names(folder):
+    """All files below a folder, by their path in it."""
+    return sorted(os.path.relpath(os.path.join(at, name), folder) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_runs_leave_their_files_at_their_own_names(spark, tables_folder, scratch):
     root = os.path.join(scratch, "out")
-    untouched = os.path.join(root, "copies", "output_dir=elsewhere", "dataset_name=keep.csv")
-    os.makedirs(untouched)
-    with open(os.path.join(untouched, "part-0.csv"), "w") as f:
-        f.write("Year\n2020\n")
-    served = runs.serve_runs(load_tables(spark, tables_folder), root)
-    outcome = {r["run_id"]: r for r in served.collect()}
-    assert outcome[3]["report"] is None and outcome[1]["accepted"]
-    report = json.loads(outcome[1]["report"], object_pairs_hook=lambda p: [k for k, _ in p])
+    outcome = {r.run_id: r for r in run_files.serve_runs(load_tables(spark, tables_folder), root).collect()}
+    assert outcome[3].report is None and outcome[3].folders == [] and outcome[1].accepted
+    assert outcome[1].folders == [f"hdfs://nn/out/t/{name}" for name in ("home.csv", "car.csv", "pool.csv")] + ["hdfs://nn/out/r1"]
+    report = json.loads(outcome[1].report, object_pairs_hook=lambda p: [k for k, _ in p])
     assert report == ["home.csv", "home.csv_bar_graph", "home.csv_count_x_year", "car.csv", "car.csv_count_x_year",
                       "pool.csv", "pool.csv_line", "pool.csv_vertical_bar"]
-    # Runs 1 and 2 write the same report folder; run 2 was requested later, so its report is the one kept.
-    report_files = _files(root, "version=*/reports/output_url=*r1/part-*")
-    assert len(report_files) == 1
-    lines = open(report_files[0], encoding="utf-8").read().splitlines()
-    assert lines == [outcome[2]["report"]]
-    copy_files = _files(root, "version=*/copies/output_dir=*/dataset_name=pool.csv/part-*.csv")
-    assert copy_files and all(len(_files(os.path.dirname(f), "part-*")) == 1 for f in copy_files)
-    header = open(copy_files[0], encoding="utf-8").readline().rstrip("\n")
-    assert header == ",".join(["Year", *BAND_LABELS])
-    assert os.path.exists(os.path.join(untouched, "part-0.csv"))
-    again = {r["run_id"]: r["report"] for r in runs.serve_runs(load_tables(spark, tables_folder), root).collect()}
-    assert again == {k: v["report"] for k, v in outcome.items()}
-    # The second serve adds a new version folder and leaves the first version's files as they were.
-    versions = _files(root, "version=*")
-    assert len(versions) == 2 and all(os.path.exists(f) for f in report_files + copy_files)
-    assert [len(_files(v, "reports/output_url=*r1/part-*")) for v in versions] == [1, 1]
+    # Run 2 was requested after run 1: it replaced the report and the copy of pool.csv. Refused runs left nothing.
+    written = [f.split("/", 1)[1] for f in _names(root) if "/served-runs/" not in f]
+    assert written == ["hdfs/nn/out/r1/part-2.json", "hdfs/nn/out/r3/part-12.json", "hdfs/nn/out/t/HOME.CSV/part-2-0.csv",
+                       "hdfs/nn/out/t/car.csv/part-1-1.csv", "hdfs/nn/out/t/home.csv/part-1-0.csv",
+                       "hdfs/nn/out/t/pool.csv/part-2-1.csv", "hdfs/nn/out/u/home.csv/part-12-0.csv"]
+    text = lambda name: open(_files(root, f"version=*/{name}")[0], encoding="utf-8").read().splitlines()
+    assert text("hdfs/nn/out/r1/part-2.json") == [outcome[2].report]
+    assert text("hdfs/nn/out/t/pool.csv/part-2-1.csv")[0] == ",".join(["Year", *BAND_LABELS])
+    # Serving again adds a new version and leaves the first one as it was.
+    again = {r.run_id: r.report for r in run_files.serve_runs(load_tables(spark, tables_folder), root).collect()}
+    assert again == {k: v.report for k, v in outcome.items()}
+    assert len(_files(root, "version=*")) == 2 and len(_files(root, "version=*/hdfs/nn/out/r1/*")) == 2
+
+
+def test_an_over_size_asset_stops_only_its_own_runs(spark, tables_folder, scratch):
+    tables = load_tables(spark, tables_folder)
+    sizes = {r.asset_id: r.kept_lines for r in section_sizes(tables.file_lines(HOME), "2018", 0).collect()}
+    limit = max(n for asset, n in sizes.items() if asset != 1) + 40
+    assert sizes[1] > limit
+    outcome = {r.run_id: r for r in run_files.serve_runs(tables, f"{scratch}/out", limit).where("accepted").collect()}
+    assert outcome[1].report is None and outcome[1].error == f"asset_id 1 has {sizes[1]} lines, over the limit of {limit}"
+    assert all(outcome[run].report and outcome[run].error is None for run in (2, 12))
+
+
+def test_files_appear_all_at_once_or_not_at_all(spark, scratch):
+    line = lambda path, cells, text: (path, cells, text)
+    rows = [line("a b/x=1/part-1.csv", ["2", None], None), line("a b/x=1/part-1.csv", ["1", "q,\"r"], None),
+            line("a b/x=1/part-1.csv", [], "head,er"), line("é/part-2.csv", [], "only a header"), line("é/part-3.txt", [None], "as it is")]
+    schema = "path string, cells array<string>, text string"
+    write_named_files(spark.createDataFrame(rows, schema).repartition(3), f"{scratch}/new/root")
+    assert _names(f"{scratch}/new") == ["root/a b/x=1/part-1.csv", "root/é/part-2.csv", "root/é/part-3.txt"]
+    assert open(f"{scratch}/new/root/a b/x=1/part-1.csv").read() == 'head,er\n1,"q,\\"r"\n2,\n'
+    with pytest.raises(ValueError, match="never replaced"):
+        write_named_files(spark.createDataFrame(rows, schema), f"{scratch}/new/root")
+    broken = spark.createDataFrame(rows, schema).withColumn("text", F.when(F.col("path").endswith("txt"), F.raise_error(F.lit("broken"))))
+    with pytest.raises(Exception, match="broken"):
+        write_named_files(broken, f"{scratch}/none/root")
+    assert _names(f"{scratch}/none") == []
+    write_named_files(spark.createDataFrame([], schema), f"{scratch}/empty")
+    assert os.listdir(f"{scratch}/empty") == []
+
+
+def test_folders_of_any_url_stay_below_the_root(spark):
+    urls = {"hdfs://nn:8020/out/t/": "hdfs/nn%3A8020/out/t", "file:///data//x": "file/data/x", "/plain/x y": "plain/x y",
+            "s3a://b/../../etc": "s3a/b/%2E%2E/%2E%2E/etc", "7/..": "7/%2E%2E", "a/./b/..c": "a/%2E/b/..c"}
+    df = spark.createDataFrame(list(urls.items()), "url string, want string")
+    assert [(r.want, r.got) for r in df.select("want", path_below(F.col("url")).alias("got")).collect()] == [(v, v) for v in urls.values()]
+
+
+def test_chart_values_come_back_as_rows(spark):
+    report = {"h.csv": [{"Year": "2019"}], "h.csv_bar_graph": {"title": "h.csv", "rotated": True, "categories": ["2019", "2019"],
+                                                              "data": {"max": ["1,204", None], "min": ["", "007"]}},
+              "p_line": {"title": "p", "data": {"<=5%": [["2020", "3"], ["2021", None]], "none": []}},
+              "p_vertical_bar": {"data": {}, "categories": ["<=5%"]}}
+    rows = run_files.chart_points(spark.createDataFrame([("7", json.dumps(report))], "key string, line string")).collect()
+    assert sorted(tuple(r)[1:] for r in rows if r.value is not None) == [
+        ("h.csv_bar_graph", "max", 0, "2019", "1,204"), ("h.csv_bar_graph", "min", 0, "2019", ""),
+        ("h.csv_bar_graph", "min", 1, "2019", "007"), ("p_line", "<=5%", 0, "2020", "3")]
+    assert sorted(tuple(r)[1:5] for r in rows if r.value is None) == [("h.csv_bar_graph", "max", 1, "2019"), ("p_line", "<=5%", 1, "2021")]
+
+
+def test_changed_sections_are_named(spark):
+    report = lambda **sections: spark.createDataFrame([("f", json.dumps(sections))], "folder string, report string")
+    rows = run_files.section_changes(report(a=[1], b={"x": None}, c=[], d="s"), report(b={"x": ""}, c=[], d="s", e=[2]), "folder")
+    assert sorted(map(tuple, rows.collect())) == [("f", "a", "removed"), ("f", "b", "changed"), ("f", "e", "added")]
 
 
 def test_copies_keep_report_order_and_read_back(spark, tables_folder, scratch):
@@ -75,7 +125,7 @@ def test_copies_keep_report_order_and_read_back(spark, tables_folder, scratch):
     years = [r["Year"] for r in first]
     assert [r["pos"] for r in first] == list(range(len(first)))
     assert all(y is None or y.strip() == y for y in years)
-    per_folder = [len(_files(os.path.dirname(f), "part-*")) for f in _files(root, "asset_id=*/dataset_name=*/part-*")]
+    per_folder = [len(_files(os.path.dirname(f), "part-*")) for f in _files(root, "*/*/part-*")]
     assert per_folder and set(per_folder) == {1}
 
 
@@ -83,21 +133,21 @@ def test_refresh_rewrites_only_changed_reports(spark, tables_folder, scratch):
     root = os.path.join(scratch, "reports")
     t = load_tables(spark, tables_folder)
     full = copies.refresh_home_reports(t, dt.datetime(1900, 1, 1), root)
-    before = {f: os.path.getmtime(f) for f in _files(root, "version=*/asset_id=*/part-*")}
+    before = {f: os.path.getmtime(f) for f in _files(root, "version=*/*/part-*")}
     assert len(before) == full.count()
     last = t.home.groupBy("asset_id").agg(F.max("delivered_at").alias("last")).agg(F.min("last")).first()[0]
     since = last + dt.timedelta(microseconds=1)
     changed = {r["asset_id"] for r in copies.changed_assets(t.home, since).collect()}
     rebuilt = copies.refresh_home_reports(t, since, root)
     assert {r["asset_id"] for r in rebuilt.collect()} == changed
-    after = {f: os.path.getmtime(f) for f in _files(root, "version=*/asset_id=*/part-*")}
+    after = {f: os.path.getmtime(f) for f in _files(root, "version=*/*/part-*")}
     assert all(f in after and after[f] == before[f] for f in before)
-    added = {f.split("asset_id=")[1].split("/")[0] for f in after if f not in before}
+    added = {f.split("/")[-2] for f in after if f not in before}
     assert added == {str(a) for a in changed}
     reports = {r["asset_id"]: r["report"] for r in assets.home_loan_report(spark, tables_folder).collect()}
     for r in rebuilt.collect():
         assert json.loads(r["report"]) == json.loads(reports[r["asset_id"]])
-    current = {r["asset_id"]: r["line"] for r in outputs.current_reports(spark, root, "asset_id").collect()}
+    current = {int(r["key"]): r["line"] for r in outputs.current_reports(spark, root).collect()}
     assert current and set(current) == {r["asset_id"] for r in full.collect()}
     assert all(json.loads(current[a]) == json.loads(reports[a]) for a in current)
 
@@ -117,32 +167,7 @@ def test_sections_hold_every_line(spark):
 
 
 def test_a_cell_with_a_line_break_comes_back_whole(spark, scratch):
-    rows = spark.createDataFrame([(1, "2019", "one\nnote"), (1, "2020", "plain")], "key long, Year string, Note string")
-    outputs.write_copies(rows, f"{scratch}/breaks", ["key"], ["Year"], ["Year", "Note"], 1)
-    back = outputs.read_copies(spark, f"{scratch}/breaks", [("key", LongType())], ["Year", "Note"])
-    assert sorted((r.pos, r.Note) for r in back.collect()) == [(0, "one\nnote"), (1, "plain")]
-
-
-def test_write_tasks_follow_the_folder_count(spark, scratch):
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_task = outputs.FILES_PER_TASK
-    assert outputs.write_partitions(spark, 0) == base
-    assert outputs.write_partitions(spark, base * per_task) == base
-    assert outputs.write_partitions(spark, base * per_task + 1) == base + 1
-    # More folders than the shuffle partitions' share; each folder's lines arrive out of order, one value is null.
-    folders = base * per_task + 3
-    rows = spark.range(folders * 3).select(
-        (F.col("id") % folders).alias("key"), F.when(F.col("id") == 5, None).otherwise(-F.col("id")).alias("value"),
-        F.concat(F.lit("line "), F.col("id").cast("string")).alias("label"))
-    root = os.path.join(scratch, "many")
-    outputs.write_copies(rows, root, ["key"], ["value"], ["value", "label"], folders)
-    assert len(_files(root, "key=*/part-*.csv")) == folders
-    back = outputs.read_copies(spark, root, [("key", LongType())], ["value", "label"])
-    got = {(r["key"], r["pos"]): (r["value"], r["label"]) for r in back.collect()}
-    want = {}
-    for i in range(folders * 3):
-        want.setdefault(i % folders, []).append((None if i == 5 else -i, f"line {i}"))
-    expected = {(k, pos): (None if v is None else str(v), label)
-                for k, lines in want.items()
-                for pos, (v, label) in enumerate(sorted(lines, key=lambda line: (line[0] is not None, line[0])))}
-    assert got == expected
+    rows = [("x/part-1.csv", ["2019", "one\nnote"], None), ("x/part-1.csv", ["2020", "plain"], None), ("x/part-1.csv", [], "Year,Note")]
+    write_named_files(spark.createDataFrame(rows, "path string, cells array<string>, text string"), f"{scratch}/breaks")
+    back = outputs.read_copies(spark, f"{scratch}/breaks", ["Year", "Note"])
+    assert sorted((r.key, r.pos, r.Note) for r in back.collect()) == [("1", 0, "one\nnote"), ("1", 1, "plain")]

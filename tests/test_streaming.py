@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import figure_lines, split, write_assets, write_parts, write_tables
@@ -12,7 +14,7 @@ from trendreport.functions.kinds import HOME
 from trendreport.functions.rows import ROWS
 from trendreport.operators import sections
 from trendreport.plans import assets, quality
-from trendreport.streaming import figures
+from trendreport.streaming import figures, runs
 
 
 def _rows(df, *cols):
@@ -95,3 +97,49 @@ def test_a_table_of_several_part_files_streams_like_one_file(spark, scratch):
     spark.read.parquet(f"{batch}/{table}").repartition(3).write.parquet(f"{scratch}/parts/{table}")
     rows = lambda folder: sorted(map(str, figures.stream_rows(spark, folder, HOME, files_per_trigger=1).collect()))
     assert rows(f"{scratch}/parts") == rows(batch) != []
+
+
+def test_a_run_is_served_once_wherever_the_service_stops(spark, scratch, monkeypatch):
+    folder, state = _batch(spark, scratch, figure_lines(seed=13)), os.path.join(scratch, "state")
+    serve, calls = runs.serve_runs, []
+
+    def stopping(tables, root):
+        """Stop once before anything is published, then once after it."""
+        calls.append(root)
+        if len(calls) == 1:
+            raise RuntimeError("stopped before")
+        served = serve(tables, root)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after")
+        return served
+
+    monkeypatch.setattr(runs, "serve_runs", stopping)
+    for message in ("before", "after"):
+        with pytest.raises(Exception, match=f"stopped {message}"):
+            runs.served_runs(spark, folder, state_folder=state)
+    record = runs.served_runs(spark, folder, state_folder=state).collect()
+    assert len(calls) == 2 and len([f for f in os.listdir(f"{state}/outputs") if f.startswith("version=")]) == 1
+    assert sorted(r.run_id for r in record) == list(range(1, 15))
+    assert {r.run_id for r in record if r.state == "written"} == {1, 2, 12}
+    assert {r.run_id: r.folders for r in record}[12] == ["hdfs://nn/out/u/home.csv", "hdfs://nn/out/r3"]
+
+
+def test_an_alert_comes_once_and_tells_which_years(spark, scratch):
+    at = lambda day: dt.datetime(2024, 1, day, 12, 0, 0, 5)
+    line = lambda asset, day, year: {"asset_id": asset, "delivered_at": at(day), "Year": year, "Count": "1", "Note": None}
+    lines = [line(4, 1, "2020"), line(4, 2, "2021"), line(4, 2, "2019"), line(4, 2, "2018"), line(4, 2, "2019"), line(4, 2, None),
+             line(4, 3, "2017"), line(7, 1, "2020"), line(7, 1, "2019"), line(7, 4, "2020"), line(5, 1, "2022"), line(5, 4, "Total"),
+             line(5, 5, "FY19")]
+    lines.sort(key=lambda row: row["delivered_at"])
+    want = [("car", 4, "file:///data/car.csv", at(2), ["2018", "2019"], "2020"),
+            ("car", 5, "hdfs://nn/monitor/pool.csv", at(5), ["FY19"], "Total")]
+    days = [[row for row in lines if row["delivered_at"] == at(day)] for day in range(1, 6)]
+    for name, parts in (("whole", [lines]), ("by-day", days)):
+        folder = os.path.join(scratch, name)
+        write_tables(folder, {"home": [], "car": [], "pool": []})
+        write_parts(folder, "car", parts[:2])
+        alerts = lambda: sorted(map(tuple, figures.late_line_alerts(
+            spark, folder, files_per_trigger=1, patterns={"car": "car_loan_figures-*.parquet"}, state_folder=f"{folder}-state").collect()))
+        first = alerts()
+        write_parts(folder, "car", parts[2:], first=2)
+        assert alerts() == want and first == (want if name == "whole" else want[:1])

@@ -15,8 +15,6 @@ The line tables are joined only with the small table of distinct (asset, start)
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from trendreport.functions.rows import DEFAULT_MAX_ROWS, ROWS, collect_rows
 from trendreport.operators.periods import after
 from trendreport.plans.assets import asset_kinds, catalog
 from trendreport.plans.report import choose_sections, first_in_period_sql, report_fragment, report_json_sql, wrap_report
-from trendreport.sources.outputs import shared_folder, version_folder, write_copies, write_reports
+from trendreport.sources.outputs import shared_folder
 from trendreport.sources.tables import MonitorTables, load_tables
 
 # Refusal reasons of a run request, in the order they are checked; the first that applies is reported.
@@ -82,43 +80,47 @@ def validation(tables: MonitorTables, inputs: DataFrame | None = None) -> DataFr
     return r.select("run_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def accepted_inputs(tables: MonitorTables, materialize: bool = True) -> DataFrame:
+def accepted_inputs(tables: MonitorTables, checked: DataFrame | None = None) -> DataFrame:
     """The inputs of accepted runs with the run's settings: one row per run and position.
 
-    Every run-level plan starts from this table and uses it several times, so by default it is computed once and
-    checkpointed to the shared checkpoint folder; later plans read it back instead of re-running the validation.
+    Every run-level plan starts from this table and uses it several times, so it is computed once and checkpointed to
+    the shared checkpoint folder. ``checked`` is the runs' :func:`validation`, if it was made before.
     """
     inputs = resolved_inputs(tables)
-    ok = validation(tables, inputs).where("accepted").select("run_id")
+    checked = validation(tables, inputs) if checked is None else checked
+    ok = checked.where("accepted").select("run_id")
     settings = tables.runs.select("run_id", "requested_at", "entry", "start_date", "output_dir", "output_url")
     accepted = inputs.join(ok, "run_id").join(settings, "run_id").select(
         "run_id", "pos", "asset_id", "dataset_name", "kind", "file_format", "requested_at", "entry", "start_date",
         "output_dir", "output_url")
-    if not materialize:
-        return accepted
     shared_folder(accepted.sparkSession)
     return accepted.checkpoint()
 
 
 def _kind_fragments(tables: MonitorTables, keys: DataFrame, kind: Kind, as_of: bool,
                     max_rows: int | None) -> DataFrame:
-    """Report fragments of one kind for distinct (asset, name, start[, requested_at]) keys."""
+    """Report fragments of one kind for distinct (asset, name, start[, requested_at]) keys.
+
+    An asset with more than ``max_rows`` kept lines has no fragment but an ``error`` that names it.
+    """
     by = ["asset_id", "dataset_name", "start_date"] + (["requested_at"] if as_of else [])
     lines = tables.file_lines(kind, keep=("asset_id", "delivered_at"))
     joined = lines.join(keys.where(F.col("kind") == kind.name).select(*by), "asset_id")
     keep = after(col(PERIOD), F.col("start_date"))
     if as_of:
         keep = keep & (F.col("delivered_at") <= F.col("requested_at"))
-    rows = collect_rows(joined, kind.labels, by=by, max_rows=max_rows, keep=keep)
+    rows = collect_rows(joined, kind.labels, by=by, keep=keep)
     fragment = report_fragment(F.col(ROWS), kind.labels, F.col("dataset_name"), choose_sections(kind.labels))
-    return rows.select(*by, fragment.alias("fragment"))
+    over = F.lit(False) if max_rows is None else F.size(ROWS) > max_rows
+    error = F.format_string(f"asset_id %d has %d lines, over the limit of {max_rows}", "asset_id", F.size(ROWS))
+    return rows.select(*by, F.when(~over, fragment).alias("fragment"), F.when(over, error).alias("error"))
 
 
 def reports(tables: MonitorTables, inputs: DataFrame, as_of: bool = False,
             max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
-    """One row per run of ``inputs`` (accepted inputs): ``run_id`` and its consolidated JSON ``report``.
+    """One row per run of ``inputs`` (accepted inputs): ``run_id``, its consolidated JSON ``report``, and ``error``.
 
-    With ``as_of`` each input only sees lines delivered at or before its run's request time.
+    A run with an asset of more than ``max_rows`` kept lines has no report: ``error`` names every such asset. With ``as_of`` each input only sees lines delivered at or before its run's request time.
     """
     by = ["asset_id", "dataset_name", "start_date"] + (["requested_at"] if as_of else [])
     keys = inputs.select(*by, "kind").distinct()
@@ -128,8 +130,10 @@ def reports(tables: MonitorTables, inputs: DataFrame, as_of: bool = False,
         fragments = part if fragments is None else fragments.unionByName(part)
     placed = inputs.select("run_id", "pos", *by).join(fragments, by)
     ordered = F.sort_array(F.collect_list(F.struct("pos", "fragment")))
-    return placed.groupBy("run_id").agg(ordered.alias("_pieces")).select(
-        "run_id", wrap_report(F.transform("_pieces", lambda p: p["fragment"])).alias("report"))
+    errors = F.array_join(F.array_sort(F.collect_set("error")), "; ")
+    runs = placed.groupBy("run_id").agg(ordered.alias("_pieces"), F.nullif(errors, F.lit("")).alias("error"))
+    report = wrap_report(F.transform("_pieces", lambda p: p["fragment"]))
+    return runs.select("run_id", F.when(F.col("error").isNull(), report).alias("report"), "error")
 
 
 def kept_counts(tables: MonitorTables, keys: DataFrame) -> DataFrame:
@@ -167,14 +171,17 @@ def _last(order: list[str], fields: list[str]) -> Column:
     return F.max(F.struct(*[F.col(c) for c in order + fields]))
 
 
+def last_copies(inputs: DataFrame) -> DataFrame:
+    """Per copy folder, the input that wrote it last once all runs ran in request order, and how many wrote it."""
+    fields = ["pos", "asset_id", "kind", "start_date"]
+    per_folder = inputs.groupBy(trim_slashes(F.col("output_dir")).alias("output_dir"), "dataset_name").agg(
+        F.count(F.lit(1)).alias("write_count"), _last(["requested_at", "run_id"], fields).alias("_last"))
+    return per_folder.select("output_dir", "dataset_name", "write_count", *[F.col("_last")[c].alias(c) for c in ("run_id", *fields)])
+
+
 def csv_final_state(tables: MonitorTables, inputs: DataFrame | None = None) -> DataFrame:
     """Which run's copy each output folder holds once all accepted runs ran in request order."""
-    inputs = accepted_inputs(tables) if inputs is None else inputs
-    per_folder = inputs.groupBy(trim_slashes(F.col("output_dir")).alias("output_dir"), "dataset_name").agg(
-        F.count(F.lit(1)).alias("write_count"),
-        _last(["requested_at", "run_id"], ["asset_id", "kind", "start_date"]).alias("_last"))
-    last = per_folder.select("output_dir", "dataset_name", "write_count",
-                             *[F.col("_last")[c].alias(c) for c in ("run_id", "asset_id", "kind", "start_date")])
+    last = last_copies(accepted_inputs(tables) if inputs is None else inputs)
     counts = kept_counts(tables, last.select("asset_id", "kind", "start_date").distinct())
     return last.join(counts, ["asset_id", "start_date"]).select(
         "output_dir", "dataset_name", "write_count", "run_id", "asset_id", "row_count")
@@ -232,50 +239,6 @@ def section_keys(inputs: DataFrame) -> DataFrame:
         "run_id", F.flatten(F.transform("_k", lambda k: k["keys"])).alias("section_keys"))
 
 
-
-def write_run_outputs(tables: MonitorTables, inputs: DataFrame, root: str,
-                      run_reports: DataFrame | None = None) -> None:
-    """Write, into the new folder ``root``, the files that ``inputs`` (accepted runs) leave once run in request order.
-
-    Overwrite by overwrite, each copy folder ends up holding the copy of its last writer and each report folder the
-    report of its last run, so only those are computed and written: copies under ``<root>/copies`` keyed by
-    ``output_dir`` and ``dataset_name``, reports under ``<root>/reports`` keyed by ``output_url``. Nothing is removed;
-    ``root`` should not exist yet. ``run_reports`` (``run_id``, ``report``) supplies reports already computed.
-    """
-    per_folder = inputs.groupBy(trim_slashes(F.col("output_dir")).alias("output_dir"), "dataset_name").agg(
-        _last(["requested_at", "run_id"], ["asset_id", "kind", "start_date"]).alias("_last"))
-    last = per_folder.select("output_dir", "dataset_name",
-                             *[F.col("_last")[c].alias(c) for c in ("asset_id", "kind", "start_date")])
-    folders = {r["kind"]: r["folders"] for r in last.groupBy("kind").agg(F.count(F.lit(1)).alias("folders")).collect()}
-    for kind in KINDS:
-        targets = last.where(F.col("kind") == kind.name).select("asset_id", "output_dir", "dataset_name", "start_date")
-        lines = tables.file_lines(kind).join(targets, "asset_id").where(after(col(PERIOD), F.col("start_date")))
-        write_copies(lines, f"{root}/copies", ["output_dir", "dataset_name"], kind.labels, kind.labels,
-                     folders.get(kind.name, 0))
-    final = report_final_state(tables, inputs).select("output_url", "run_id")
-    run_reports = reports(tables, inputs) if run_reports is None else run_reports.select("run_id", "report")
-    write_reports(run_reports.join(final, "run_id"), f"{root}/reports", "output_url", final.count())
-
-
-def serve_runs(tables: MonitorTables, root: str, results: str | None = None) -> DataFrame:
-    """Validate every run, write the accepted runs' copies and reports into a new version folder under ``root`` and
-    return, per run, ``accepted``, ``reason`` and the ``report`` (null for refused runs).
-
-    The outcome is written first, to a new attempt folder under ``results`` (or a fresh folder of the shared
-    checkpoint folder), and the report files are written from it, so no report is built twice. Earlier versions and
-    attempts are left as they are; the newest version of a folder is its current content.
-    """
-    spark = tables.runs.sparkSession
-    accepted = accepted_inputs(tables)
-    checked = validation(tables)
-    outcome = checked.join(reports(tables, accepted), "run_id", "left").select("run_id", "accepted", "reason",
-                                                                                "report")
-    attempt = f"{results}/attempt={uuid.uuid4().hex}" if results else f"{shared_folder(spark)}/served/{uuid.uuid4().hex}"
-    outcome.write.mode("errorifexists").parquet(attempt)
-    written = spark.read.parquet(attempt)
-    write_run_outputs(tables, accepted, version_folder(root), written.where("accepted"))
-    return written
-
 # -- queries over a folder of tables -------------------------------------------------------------------------------
 
 def run_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,27 +257,10 @@ def consolidate_report(spark: SparkSession, folder: str) -> DataFrame:
     return section_keys(accepted_inputs(load_tables(spark, folder)))
 
 
-def monitor_score(spark: SparkSession, folder: str) -> DataFrame:
-    """The consolidated JSON report of every accepted run."""
-    t = load_tables(spark, folder)
-    return reports(t, accepted_inputs(t))
-
-
-def monitor_metrics_entry(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports of accepted runs requested through the metrics entry point: the same job as score."""
-    t = load_tables(spark, folder)
-    return reports(t, accepted_inputs(t).where(F.col("entry") == "metrics"))
-
-
 def run_reports_as_requested(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted run's report from the lines delivered by its request time."""
     t = load_tables(spark, folder)
-    return reports(t, accepted_inputs(t), as_of=True)
-
-
-def run_csv_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV copy each input of each accepted run writes: its folder and line count."""
-    return csv_copies(load_tables(spark, folder))
+    return reports(t, accepted_inputs(t), as_of=True).drop("error")
 
 
 def run_report_sizes(spark: SparkSession, folder: str) -> DataFrame:

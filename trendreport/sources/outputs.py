@@ -1,18 +1,9 @@
-"""Writing many CSV copies and JSON reports at once, and reading them back.
-
-One Spark write per folder would mean one job per asset or run. Instead every copy (or report) of a job is written
-by one partitioned write: the folder keys are partition columns, so each copy lands in
-``<root>/<key>=<value>/.../part-*.csv``. Rows are hash-partitioned by folder before the write, so each folder is
-written by one task into exactly one file, and sorted within the task, so the file holds its lines in report order.
-The number of write tasks follows the number of folders (see :func:`write_partitions`), not the bytes: a few
-megabytes can fill thousands of folders, and one task creating thousands of files one after another is the slow
-part of such a write. An explicit count also keeps adaptive execution from merging the write's partitions.
-Writes only add files: ``root`` is a new folder of the calling job (see :func:`version_folder`), so nothing that
-existed before is ever removed, and a later write of the same folders goes to a newer version folder.
-
-Reading back is one distributed scan with the folder keys recovered from the paths. A line's place in its file is
-rebuilt from the file's split offsets (``_metadata.file_block_start``) and the line's position inside its split, so
-no task ever has to hold a whole file.
+"""Folders for outputs, and reading back the copies and reports that :mod:`trendreport.sources.named_files` writes.
+
+Every data file is called ``part-<key>`` with the key of what it holds: an asset, or a run and the place of its input. So
+files are told apart by their names, whatever folders they are in, and one scan reads the files of all folders. A
+line's place in its file is rebuilt from the file's split offsets (``_metadata.file_block_start``) and the line's position
+inside its split, so no task ever has to hold a whole file.
 """
 
 from __future__ import annotations
@@ -22,16 +13,14 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trendreport.functions.names import col
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 VERSION = "version"
-# Most one-file folders a write task is given; more tasks share a write with more folders.
-FILES_PER_TASK = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,40 +44,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def write_partitions(spark: SparkSession, folders: int) -> int:
-    """Tasks for a write of at most ``folders`` one-file folders: enough that no task is given more than
-    ``FILES_PER_TASK`` folders on average, and never fewer than the session's shuffle partitions."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-folders // FILES_PER_TASK))
-
+def _key(path: Column) -> Column:
+    """The key in a data file's name."""
+    return F.regexp_extract(path, r"part-([^/]*)\.[a-z]+$", 1)
 
-def write_copies(df: DataFrame, root: str, keys: Sequence[str], order: Sequence[str], cells: Sequence[str],
-                 folders: int) -> None:
-    """Write one headered CSV file per ``keys`` folder under ``root``, lines in ``order`` (nulls first).
-
-    ``cells`` are the file columns, in header order; names may hold spaces and operators. ``root`` should be a
-    new folder (see :func:`version_folder`), so every key folder receives exactly one file. ``folders`` bounds the
-    number of folders from above; it sets the number of write tasks.
-    """
-    ordered = df.repartition(write_partitions(df.sparkSession, folders), *[col(k) for k in keys]) \
-        .sortWithinPartitions(*[col(k) for k in keys], *[col(c).asc_nulls_first() for c in order])
-    ordered.select(*[col(k) for k in keys], *[col(c) for c in cells]).write \
-        .mode("append").option("header", "true") \
-        .partitionBy(*keys).csv(root)
 
+def _files(spark: SparkSession, suffix: str):
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"part-*.{suffix}")
 
-def _key_fields(keys: Sequence[tuple[str, object]]) -> list[StructField]:
-    return [StructField(name, dtype, True) for name, dtype in keys]
 
+def read_copies(spark: SparkSession, root: str, cells: Sequence[str]) -> DataFrame:
+    """All CSV copies below ``root`` as rows: ``key``, ``pos`` (0-based line of its file) and the cells.
 
-def read_copies(spark: SparkSession, root: str, keys: Sequence[tuple[str, object]], cells: Sequence[str],
-                pos: str = "pos") -> DataFrame:
-    """All copies under ``root`` as rows: the folder keys, ``pos`` (0-based line of its file) and the cells.
-
-    ``keys`` pairs each folder key with its type. Cells are read as text with Spark's CSV defaults: spaces around a
-    cell are dropped and an empty cell reads as null.
+    Cells are read as text with Spark's CSV defaults: spaces around a cell are dropped and an empty cell reads as null.
     """
-    schema = StructType([StructField(c, StringType(), True) for c in cells] + _key_fields(keys))
-    raw = spark.read.schema(schema).option("header", "true").option("multiLine", "true").csv(root)
+    schema = StructType([StructField(c, StringType(), True) for c in cells])
+    raw = _files(spark, "csv").schema(schema).option("header", "true").option("multiLine", "true").csv(root)
     located = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_seq"))
@@ -97,36 +68,31 @@ def read_copies(spark: SparkSession, root: str, keys: Sequence[tuple[str, object
     blocks = numbered.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = numbered.join(offsets, ["_file", "_block"])
-    key_names = [name for name, _ in keys]
-    return joined.select(*[col(k) for k in key_names],
-                         (F.col("_offset") + F.col("_in_block")).cast("int").alias(pos),
-                         *[col(c) for c in cells])
-
+    return numbered.join(offsets, ["_file", "_block"]).select(
+        _key(F.col("_file")).alias("key"), (F.col("_offset") + F.col("_in_block")).cast("int").alias("pos"), *[col(c) for c in cells])
 
-def write_reports(df: DataFrame, root: str, key: str, folders: int, report: str = "report") -> None:
-    """Write each row's ``report`` as the single line of the single file in ``<root>/<key>=<value>``.
 
-    ``folders`` bounds the number of rows from above; it sets the number of write tasks."""
-    df.select(col(key), col(report)).repartition(write_partitions(df.sparkSession, folders), col(key)).write \
-        .mode("append").partitionBy(key).text(root)
+def read_first_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per CSV copy below ``root``: ``key``, its first line as it stands in the file, and how many lines follow."""
+    lines = _files(spark, "csv").text(root).select(
+        _key(F.col("_metadata.file_path")).alias("key"), "value",
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("seq")).alias("at"))
+    return lines.groupBy("key").agg(F.min_by("value", "at").alias("header"), (F.count("*") - 1).alias("more"))
 
 
-def read_reports(spark: SparkSession, root: str, key: str, key_type=LongType()) -> DataFrame:
-    """Per report folder: ``line`` (its single line, terminator removed) and ``file_count`` (its data files)."""
-    schema = StructType([StructField("value", StringType(), True), StructField(key, key_type, True)])
-    raw = spark.read.schema(schema).text(root).select(
-        col(key), F.col("value"), F.col("_metadata.file_path").alias("_file"))
-    return raw.groupBy(col(key)).agg(F.max("value").alias("line"),
-                                     F.count_distinct("_file").cast("int").alias("file_count"),
-                                     F.count(F.lit(1)).alias("line_count"))
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per report below ``root``: ``key``, ``line`` (its single line) and ``file_count`` (its data files)."""
+    raw = _files(spark, "json").text(root).select("value", F.col("_metadata.file_path").alias("file"))
+    return raw.groupBy(_key(F.col("file")).alias("key")).agg(
+        F.max("value").alias("line"), F.count_distinct("file").cast("int").alias("file_count"))
 
 
+def current_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per key, ``line``: the report in the newest version folder under ``root`` that holds the key, and that ``version``.
 
-def current_reports(spark: SparkSession, root: str, key: str, key_type=LongType()) -> DataFrame:
-    """Per key, ``line``: the report in the newest version folder under ``root`` that holds the key, and that
-    ``version``. One aggregate over all versions; no version is removed or rewritten."""
-    schema = StructType([StructField("value", StringType(), True), StructField(VERSION, StringType(), True),
-                         StructField(key, key_type, True)])
-    raw = spark.read.schema(schema).text(root)
-    return raw.groupBy(col(key)).agg(F.max_by("value", VERSION).alias("line"), F.max(VERSION).alias(VERSION))
+    One aggregate over all versions; no version is removed or rewritten.
+    """
+    raw = _files(spark, "json").text(root).select("value", F.col("_metadata.file_path").alias("file"))
+    version = F.regexp_extract("file", f"/{VERSION}=([^/]*)/", 1)
+    return raw.select(_key(F.col("file")).alias("key"), "value", version.alias(VERSION)).groupBy("key").agg(
+        F.max_by("value", VERSION).alias("line"), F.max(VERSION).alias(VERSION))

@@ -23,6 +23,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +38,14 @@ from trendreport.operators.periods import after
 from trendreport.plans.assets import (BAR_FIELDS, COUNT_BARS_SQL, DEFAULT_START, POOL_BAND_BARS_SQL, TABLE_SECTIONS_SQL,
                                       asset_names)
 from trendreport.plans.quality import LATE_LINES_SQL
+from trendreport.sources.files import existing
+from trendreport.sources.named_files import write_named_files
 from trendreport.sources.outputs import fresh_folder
 from trendreport.sources.tables import read_table, stream_table
 
 PERIOD_KEY = "_period"
 BATCH = "batch_id"
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def figure_stream(spark: SparkSession, folder: str, kind: Kind, files_per_trigger: int | None = None,
@@ -166,52 +170,50 @@ def streaming_band_bars(spark: SparkSession, folder: str, start: str = DEFAULT_S
 
 LATE_STATE = ("max_period string, last_at timestamp_ntz, max_before_last string, line_count long, late_count long, "
               "first_late_at timestamp_ntz")
-LATE_OUTPUT = ("asset_id long, line_count long, late_count long, first_late_at timestamp_ntz, alert boolean")
-
-
-def _later(a, b):
-    """The greater of two periods compared as text, ignoring missing ones."""
-    if a is None or (isinstance(a, float) and pd.isna(a)):
-        return b
-    if b is None or (isinstance(b, float) and pd.isna(b)):
-        return a
-    return a if a >= b else b
+LATE_OUTPUT = ("asset_id long, line_count long, late_count long, first_late_at timestamp_ntz, alert boolean, "
+               "late_years array<string>, newest_year string")
 
 
 def track_late_lines(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per asset: count its lines and its late lines in delivery order; flag the batch of its first late line.
+    """Per asset: count its lines and its late lines in delivery order; alert in the batch of its first late line.
 
     A line is late when a line of a strictly greater period was delivered strictly earlier. The state keeps the
     greatest period so far, the latest delivery time and the greatest period delivered before that time, which is
-    enough to judge lines of the same delivery time that arrive in the next batch.
+    enough to judge lines of the same delivery time that arrive in the next batch. The alert says which periods were late
+    at the first late delivery, and the greatest period that had come before.
     """
-    if state.exists:
-        max_period, last_at, max_before_last, line_count, late_count, first_late_at = state.get
-    else:
-        max_period, last_at, max_before_last, line_count, late_count, first_late_at = None, None, None, 0, 0, None
+    max_period, last_at, max_before_last, line_count, late_count, first_late_at = state.get if state.exists else (
+        None, None, None, 0, 0, None)
     was_late = late_count > 0
     lines = pd.concat(list(batches), ignore_index=True).sort_values("delivered_at", kind="stable")
-    for at, same_time in lines.groupby("delivered_at", sort=True):
-        at = at.to_pydatetime() if hasattr(at, "to_pydatetime") else at
-        if last_at is None or at > last_at:
-            max_before_last, last_at = max_period, at
-        bound = max_before_last
-        periods = [p for p in same_time["period"].tolist() if isinstance(p, str)]
-        line_count += len(same_time)
-        late_here = sum(1 for p in periods if bound is not None and p < bound)
-        if late_here:
-            late_count += late_here
-            if first_late_at is None or at < first_late_at:
-                first_late_at = at
-        for p in periods:
-            max_period = _later(max_period, p)
-    state.update((max_period, last_at, max_before_last, line_count, late_count, first_late_at))
+    periods, at = lines["period"].tolist(), lines["delivered_at"].to_numpy()
+    # Periods as numbers in text order; a missing one is below all.
+    known = sorted({p for p in (*periods, max_period, max_before_last) if isinstance(p, str)})
+    place = {p: i for i, p in enumerate(known)}
+    codes = np.array([place.get(p, -1) for p in periods])
+    so_far = np.maximum(np.maximum.accumulate(codes), place.get(max_period, -1))
+    # The greatest period before each line's delivery time: what was reached when that time began.
+    first = np.searchsorted(at, at)
+    before = np.where(first > 0, so_far[first - 1], place.get(max_period, -1))
+    if last_at is not None:
+        before = np.where(at <= np.datetime64(last_at), place.get(max_before_last, -1), before)
+    late = (codes >= 0) & (codes < before)
+    alert = pd.DataFrame({"late_years": [None], "newest_year": [None]})
+    if late.any():
+        moment = at[late].min()
+        now = late & (at == moment)
+        if not was_late:
+            alert = pd.DataFrame({"late_years": [[known[i] for i in np.unique(codes[now])]], "newest_year": [known[before[now][0]]]})
+            first_late_at = pd.Timestamp(moment).to_pydatetime()
+    line_count, late_count = line_count + len(lines), late_count + int(late.sum())
+    name = lambda code: known[code] if code >= 0 else None
+    state.update((name(so_far[-1]), pd.Timestamp(at[-1]).to_pydatetime(), name(before[-1]), line_count, late_count, first_late_at))
     if late_count > 0:
         yield pd.DataFrame({"asset_id": [key[0]], "line_count": [line_count], "late_count": [late_count],
-                            "first_late_at": [first_late_at], "alert": [not was_late]})
+                            "first_late_at": [first_late_at], "alert": [not was_late]}).join(alert)
 
 
-def late_line_alerts(lines: DataFrame) -> DataFrame:
+def track_lines(lines: DataFrame) -> DataFrame:
     """Streaming per-asset late-line counts; ``alert`` is true in the batch holding an asset's first late line.
 
     The tracking function is sent to the Python workers by value, so they need not have this package installed.
@@ -234,14 +236,49 @@ def streaming_late_lines(spark: SparkSession, folder: str, files_per_trigger: in
         base = f"{state_folder}/{kind.name}" if state_folder else None
         changelog, checkpoint = _stream_folders(spark, f"{kind.name}_late_stream", base)
         pattern = (patterns or {}).get(kind.name)
-        run_to_changelog(late_line_alerts(figure_stream(spark, folder, kind, files_per_trigger, pattern)), changelog,
-                         checkpoint)
+        run_to_changelog(track_lines(figure_stream(spark, folder, kind, files_per_trigger, pattern)), changelog, checkpoint)
         current = latest(spark, changelog, ["asset_id"])
         parts.append(current.select(F.lit(kind.name).alias("kind"), "asset_id", "line_count", "late_count",
                                     "first_late_at"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+_ALERT = "kind string, asset_id long, file_url string, alerted_at timestamp_ntz, late_years array<string>, newest_year string"
+
+
+def publish_alerts(lines: DataFrame, assets: DataFrame, kind: Kind, root: str, checkpoint: str) -> None:
+    """Write an alert for each asset of a stream of ``lines``, once, in the batch of its first late line.
+
+    A batch's alerts appear all at once in ``<root>/batch=<id>``, one line of JSON each. When a batch is repeated after a
+    stop, its alerts are the same, and those that are there already stay as they are.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{root}/{BATCH}={batch_id}"
+        if existing(batch.sparkSession, [folder]):
+            return
+        named = batch.where("alert").join(assets.select("asset_id", "file_url"), "asset_id", "left").select(
+            F.lit(kind.name).alias("kind"), "asset_id", "file_url", F.col("first_late_at").alias("alerted_at"), "late_years",
+            "newest_year")
+        path = F.concat(F.lit("part-"), F.pmod("asset_id", F.lit(16)), F.lit(".alerts"))
+        write_named_files(named.select(path.alias("path"), F.array().cast("array<string>").alias("cells"),
+                                       F.to_json(F.struct("*"), {"timestampNTZFormat": _MICROS}).alias("text")), folder)
+
+    track_lines(lines).writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start().awaitTermination()
+
+
+def late_line_alerts(spark: SparkSession, folder: str, files_per_trigger: int | None = None,
+                     patterns: dict[str, str] | None = None, state_folder: str | None = None) -> DataFrame:
+    """Stream every figure table and return the alerts written: which file had a late line first, when, and which periods."""
+    base = state_folder or fresh_folder(spark, "late_alerts")
+    assets = read_table(spark, folder, "monitor_assets")
+    for kind in (HOME, CAR, POOL):
+        lines = figure_stream(spark, folder, kind, files_per_trigger, (patterns or {}).get(kind.name))
+        publish_alerts(lines, assets, kind, f"{base}/alerts/{kind.name}", f"{base}/checkpoint/{kind.name}")
+    written = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*.alerts").text(f"{base}/alerts")
+    return written.select(F.from_json("value", _ALERT, {"timestampNTZFormat": _MICROS}).alias("alert")).select("alert.*")
+
+
 # -- reference SQL -------------------------------------------------------------------------------------------------
 # Once every line is processed, each streamed result equals its batch form, stated here in standard SQL.
 
@@ -249,3 +286,19 @@ STREAMING_ASSET_TABLES_SQL = f"SELECT asset_id, section_key, records FROM ({TABL
 STREAMING_COUNT_BARS_SQL = f"SELECT * EXCLUDE (kind) FROM ({COUNT_BARS_SQL}) WHERE kind = 'car'"
 STREAMING_BAND_BARS_SQL = POOL_BAND_BARS_SQL
 STREAMING_LATE_LINES_SQL = LATE_LINES_SQL
+
+LATE_LINE_ALERTS_SQL = """
+WITH lines AS (
+    SELECT 'home' AS kind, asset_id, Year, delivered_at FROM home_loan_figures
+    UNION ALL SELECT 'car', asset_id, Year, delivered_at FROM car_loan_figures
+    UNION ALL SELECT 'pool', asset_id, year, delivered_at FROM pool_rollover_figures),
+judged AS (
+    SELECT *, max(Year) OVER (PARTITION BY kind, asset_id ORDER BY delivered_at
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS newest_year
+    FROM lines),
+late AS (SELECT *, min(delivered_at) OVER (PARTITION BY kind, asset_id) AS alerted_at FROM judged WHERE Year < newest_year)
+SELECT l.kind, l.asset_id, any_value(a.file_url) AS file_url, l.alerted_at, list_sort(list(DISTINCT l.Year)) AS late_years,
+       max(l.newest_year) AS newest_year
+FROM late l LEFT JOIN monitor_assets a ON a.asset_id = l.asset_id
+WHERE l.delivered_at = l.alerted_at GROUP BY l.kind, l.asset_id, l.alerted_at
+"""
