@@ -31,8 +31,8 @@ from trendreport.llm.components import connected_components
 from trendreport.llm.words import mixed, shingle_sets, slices
 from trendreport.sources.outputs import fresh_folder
 
-#: Runs are counted in this many slots (2 ** 22), 16 MB in all, to tell rare ones from frequent ones.
-SLOT_BITS = 22
+#: Runs are counted in this many slots (2 ** 21), 8 MB in all, to tell rare ones from frequent ones.
+SLOT_BITS = 21
 _CHUNKS = 16
 #: No set above this size is light, whatever the cost.
 MOST_LIGHT = 40
@@ -52,7 +52,7 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def _smaller(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+def _smaller(batches: Iterator[pa.RecordBatch], most: int = 250_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece has about ``most`` runs, or one longer set."""
     for batch in batches:
         piece = np.cumsum(batch["n_shingles"].to_numpy()) // most
@@ -85,9 +85,9 @@ def _slot(runs: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often the runs of one task fall into each slot, in compressed chunks of slots."""
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts = np.zeros(1 << SLOT_BITS, np.uint32)
     for batch in _smaller(batches):
-        counts += np.bincount(_slot(batch["shingles"].flatten().to_numpy().view(np.uint64)), minlength=len(counts))
+        np.add.at(counts, _slot(batch["shingles"].flatten().to_numpy().view(np.uint64)), 1)
     chunks = [zstandard.compress(chunk.tobytes(), 1) for chunk in np.split(counts, _CHUNKS)]
     yield pa.RecordBatch.from_arrays([pa.array(range(_CHUNKS), pa.int32()), pa.array(chunks, pa.binary())],
                                      names=["chunk", "counts"])
@@ -98,7 +98,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"].to_pylist()):
-            totals[chunk] = totals.get(chunk, 0) + np.frombuffer(zstandard.decompress(counts), np.int64)
+            totals[chunk] = totals.get(chunk, 0) + np.frombuffer(zstandard.decompress(counts), np.uint32).astype(np.int64)
     yield pa.RecordBatch.from_arrays(
         [pa.array(totals.keys(), pa.int32()),
          pa.array([np.minimum(counts, 2 ** 32 - 1).astype("<u4").tobytes() for counts in totals.values()], pa.binary())],
@@ -149,18 +149,18 @@ def _subsets(batches: Iterator[pa.RecordBatch], light: int, percent: int) -> Ite
                          pa.array(np.repeat(node[own], len(chosen)))], names=["subset", "common", "n", "node"])
 
 
-def _entries(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
-    """The rarest runs of every set, and each one's place among all runs of the set, from rare to frequent."""
+def _rarest(batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest runs of every set, from rare to frequent: so many that similar sets have one of them in common."""
     for batch in _smaller(batches):
         lists = batch["shingles"]
         runs, n = lists.flatten().to_numpy().view(np.uint64), batch["n_shingles"].to_numpy()
         of = np.repeat(np.arange(len(n)), n)
         order = np.lexsort((runs, frequencies[_slot(runs)], of))
-        place = np.arange(len(runs)) - np.repeat(np.cumsum(n) - n, n)
-        listed = place <= (n - _least_common(n, percent))[of]
+        listed = np.minimum(n, n - _least_common(n, percent) + 1)
+        kept = np.arange(len(runs)) - np.repeat(np.cumsum(n) - n, n) < listed[of]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(runs[order][listed].view(np.int64)), pa.array(place[listed]), pa.array(n[of][listed]),
-             pa.array(batch["node"].to_numpy()[of][listed])], names=["run", "place", "n", "node"])
+            [batch["node"], batch["n_shingles"], _lists(runs[order[kept]].view(np.int64), np.append(0, np.cumsum(listed)))],
+            names=["node", "n", "runs"])
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -214,8 +214,10 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     # Heavy sets, and the light ones that they may be similar to: inverted lists of rare runs.
     frequencies = spark.sparkContext.broadcast(run_frequencies(sets))
     heavy = sets.where(F.col("n_shingles") >= _least_common(light + 1, percent)).select("node", "n_shingles", "shingles")
-    entries = stored(heavy.mapInArrow(lambda batches: _entries(batches, frequencies.value, percent),
-                                      "run long, place long, n long, node long").join(nodes, "node", "left_semi"), "entries")
+    rarest = heavy.mapInArrow(lambda batches: _rarest(batches, frequencies.value, percent), "node long, n long, runs array<long>")
+    # The place of a run among all runs of its set tells how many the set can have in common with another from there on.
+    entries = stored(rarest.join(nodes, "node", "left_semi").select("node", "n", F.posexplode("runs").alias("place", "run")), "entries")
+    frequencies.unpersist()
     lengths = entries.groupBy("run").agg(F.count("*").alias("length")).where("length > 1")
     listed = stored(entries.join(lengths, "run"), "shared-entries")
     # A text that others were copied from meets more of them than they meet each other, so it should lead.
