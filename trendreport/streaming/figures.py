@@ -39,7 +39,7 @@ from trendreport.plans.assets import (BAR_FIELDS, COUNT_BARS_SQL, DEFAULT_START,
                                       asset_names)
 from trendreport.plans.quality import LATE_LINES_SQL
 from trendreport.sources.files import existing
-from trendreport.sources.named_files import write_named_files
+from trendreport.sources.named_files import register_writer, write_named_files
 from trendreport.sources.outputs import fresh_folder
 from trendreport.sources.tables import read_table, stream_table
 
@@ -263,6 +263,7 @@ def publish_alerts(lines: DataFrame, assets: DataFrame, kind: Kind, root: str, c
         write_named_files(named.select(path.alias("path"), F.array().cast("array<string>").alias("cells"),
                                        F.to_json(F.struct("*"), {"timestampNTZFormat": _MICROS}).alias("text")), folder)
 
+    register_writer(lines.sparkSession)
     track_lines(lines).writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start().awaitTermination()
 
