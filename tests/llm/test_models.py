@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from trendreport.llm.benchmark_leaks import documents_without_leaks
 from trendreport.llm.mixing import document_rates, mixed_documents, mixing_rates
 from trendreport.llm.quality_model import document_quality, good_documents, train_quality_model, with_quality
 from trendreport.llm.url_model import RULES, judged_urls
@@ -100,3 +101,12 @@ def test_the_longest_rule_wins_and_other_urls_are_judged_by_their_characters(spa
     assert sorted((r.page_id, r.verdict) for r in got.where("page_id >= 200").collect()) == [
         (200, "allow"), (201, "block"), (201, "block")]
     assert judged_urls(got.limit(0).select("page_id", F.lit("").alias("url"))).count() == 0
+
+
+def test_stages_take_columns_of_any_name(spark, data_dir):
+    """Names that the operators use themselves are nothing special in a table of documents."""
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("'x' AS row", "doc_id", "text", "7L AS toxic_id", "'y' AS hit")
+    for kept in (good_documents(spark, docs, folder), documents_without_leaks(spark, docs, folder), mixed_documents(spark, docs, folder)):
+        assert kept.columns == docs.columns
+        assert 0 < kept.where("row = 'x' AND toxic_id = 7 AND hit = 'y'").count() <= docs.count()

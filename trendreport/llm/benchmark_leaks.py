@@ -108,11 +108,12 @@ def with_benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, blo
     found = docs
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        found = _with_hits_of_block(found, [r.item_id for r in rows], item_patterns([r.text for r in rows], window))
+        found = _with_hits_of_block(found, [r.item_id for r in rows], item_patterns([r.text for r in rows], window),
+                                   again=block > 0)
     return found.select("row", "n_words", "n_hit", "items")
 
 
-def _with_hits_of_block(docs: DataFrame, ids: list[str], patterns: list[Patterns]) -> DataFrame:
+def _with_hits_of_block(docs: DataFrame, ids: list[str], patterns: list[Patterns], again: bool) -> DataFrame:
     """Search for one block's patterns and add what earlier blocks hit: a bit for each word, and items."""
     shared = docs.sparkSession.sparkContext.broadcast((ids, patterns))
 
@@ -131,7 +132,7 @@ def _with_hits_of_block(docs: DataFrame, ids: list[str], patterns: list[Patterns
                 items[t].add(ids[i])
         hit = np.cumsum(change[:-1]) > 0
         masks = [hit[a:b] for a, b in zip(words.first, words.first[1:])]
-        if "hit" in batch.schema.names:
+        if again:
             masks = [mask | np.unpackbits(np.frombuffer(before, np.uint8), count=len(mask)).astype(bool)
                      for mask, before in zip(masks, batch["hit"].to_pylist())]
             items = [now.union(before) for now, before in zip(items, batch["items"].to_pylist())]
@@ -139,7 +140,7 @@ def _with_hits_of_block(docs: DataFrame, ids: list[str], patterns: list[Patterns
                 pa.array([sorted(found) for found in items], pa.list_(pa.string())),
                 pa.array([np.packbits(mask).tobytes() for mask in masks], pa.binary())]
 
-    return with_text_columns(docs, "n_words long, n_hit long, items array<string>, hit binary", search)
+    return with_text_columns(docs, "n_words long, n_hit long, items array<string>, hit binary", search, again)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

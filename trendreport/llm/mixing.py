@@ -158,6 +158,6 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """The rows of ``docs`` as often as their rates say, without those that are labelled toxic or most likely are."""
     every, labels = (spark.read.parquet(f"{folder}/{table}.parquet") for table in ("documents", "labels"))
     toxic = labels.where("toxic = 1").select(F.col("doc_id").alias("toxic_id"))
-    others = docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    others = docs.join(toxic, docs.doc_id == toxic.toxic_id, "left_anti")
     rated = mixing_rates(others, labelled_domains(every, labels), CORPUS_WEIGHTS)
     return rated.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -210,13 +210,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8_00
 
 
 def with_text_columns(docs: DataFrame, added: str, make: Callable[[pa.Array, pa.RecordBatch], list[pa.Array]],
-                      ) -> DataFrame:
+                      again: bool = False) -> DataFrame:
     """Every row of ``docs`` as the column ``row``, and the columns ``added`` that ``make`` computes from its texts.
 
-    Rows stay whole inside ``row``, so their columns may have any names, those of added columns included. A result
-    can be passed in again: ``make`` then also sees the columns added before, which the new ones replace.
+    Rows stay whole inside ``row``, so their columns may have any names, those of added columns included. With
+    ``again``, ``docs`` is an earlier result: ``make`` then also sees the columns added before, which the new ones replace.
     """
-    rows = docs if docs.columns[:1] == ["row"] else docs.select(F.struct("*").alias("row"))
+    rows = docs if again else docs.select(F.struct("*").alias("row"))
     fields = _parse_datatype_string(added).fields
     schema = StructType([StructField("row", rows.schema["row"].dataType), *fields])
 
