@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,24 @@ def test_rates_meet_the_target_shares(spark, most):
     assert mixing_rates(docs.limit(0), labelled, {"fruit": 1.0, "traffic": 1.0}).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"fruit": 0.7, "traffic": 0.2, "sport": 0.1}, {"fruit": 0.98, "traffic": 0.01, "sport": 0.01}])
+def test_rates_are_the_least_squares_solution(spark, weights):
+    words = {"fruit": "apple pear plum", "traffic": "car bus tram", "sport": "ball goal team"}
+    labelled = spark.createDataFrame([(text, domain) for domain, text in words.items()] * 9, "text string, domain string")
+    every = " ".join(words.values()).split()
+    texts = [" ".join(every[(i * i + j * (1 + i % 4)) % 9] for j in range(1 + i % 7)) for i in range(80)]
+    got = mixing_rates(spark.createDataFrame([(t,) for t in texts], "text string"), labelled, weights).collect()
+    n, p, rate = (np.array([r[c] for r in got], float) for c in ("n_tokens", "probabilities", "rate"))
+    share = np.array(list(weights.values()))
+    present = n @ p
+    target = present[0] * share / share[0]
+    plain = np.ones(len(n))
+    for _ in range(200_000):  # projected gradient steps of a fixed length on the rates themselves
+        plain = np.clip(plain - 0.9 * (p @ (((n * plain) @ p - target) / present) + 1e-4 * (plain - 1)), 0, 1)
+    assert np.abs(rate - plain).max() < 0.01
+    assert not np.allclose(rate, 1)
+
+
 @pytest.mark.parametrize("n_toxic", [1, 60])
 def test_a_corpus_takes_no_toxic_text_and_all_clean_text(spark, tmp_path, n_toxic):
     # Texts and labels are made up for the test. The first 40 of either kind are labelled; one toxic text is under 1%.
