@@ -16,10 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendreport.llm.words import NOT_ALPHANUMERIC, hash_runs, hash_words, split_words, with_text_columns
+from trendreport.sources.outputs import fresh_folder
 
 #: Benchmark text that one pass over the corpus searches for.
 BLOCK_BYTES = 32_000_000
@@ -29,29 +31,33 @@ _SLOT_BITS = 20
 
 @dataclass
 class Patterns:
-    """Patterns of one length: their words' hashes, item and last pair, in order of that pair; and the shift table."""
+    """Patterns of one length. Each starts at a word of the items, whose hashes are held once for all patterns.
 
+    ``start``, ``item`` and ``last``, the hash of a pattern's last pair of words, are in order of that pair.
+    """
+
+    length: int
     words: np.ndarray
+    start: np.ndarray
     item: np.ndarray
     last: np.ndarray
     shift: np.ndarray
 
     @classmethod
-    def of(cls, words: np.ndarray, item: np.ndarray) -> Patterns:
-        length = words.shape[1]
+    def of(cls, length: int, words: np.ndarray, start: np.ndarray, item: np.ndarray) -> Patterns:
         pair = min(2, length)
-        hashes = np.stack([hash_runs(words[:, i:i + pair].ravel(), pair)[::pair] for i in range(length - pair + 1)], 1)
+        pairs = hash_runs(words, pair)
         shift = np.full(1 << _SLOT_BITS, length - pair + 1, np.int64)
         for i in range(length - pair + 1):
-            slot = _slot(hashes[:, i])
+            slot = _slot(pairs[start + i])
             shift[slot] = np.minimum(shift[slot], length - pair - i)
-        order = np.argsort(hashes[:, -1], kind="stable")
-        return cls(words[order], item[order], hashes[order, -1], shift)
+        last = pairs[start + length - pair]
+        order = np.argsort(last, kind="stable")
+        return cls(length, words, start[order], item[order], last[order], shift)
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First word and item of every occurrence, in texts that begin at the words ``first``."""
-        length = self.words.shape[1]
-        pair = min(2, length)
+        length, pair = self.length, min(2, self.length)
         pairs = hash_runs(hashes, pair)
         # ``at`` is the word where a stretch's next pattern may end; ``until`` is where the stretch ends.
         size = np.maximum(0, np.diff(first) - length + 1)
@@ -73,7 +79,7 @@ class Patterns:
         begin = np.repeat(at - length + 1, n)
         pattern = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
         for i in range(length):
-            same = hashes[begin + i] == self.words[pattern, i]
+            same = hashes[begin + i] == self.words[self.start[pattern] + i]
             begin, pattern = begin[same], pattern[same]
         return begin, self.item[pattern]
 
@@ -90,7 +96,7 @@ def item_patterns(texts: list[str | None], window: int) -> list[Patterns]:
     for length in sorted({min(window, n) for n in size.tolist() if n}):
         at = words.spans(length)
         at = at[size[words.text[at]] >= window] if length == window else at[size[words.text[at]] == length]
-        found.append(Patterns.of(hashes[at[:, None] + np.arange(length)], words.text[at]))
+        found.append(Patterns.of(length, hashes, at, words.text[at]))
     return found
 
 
@@ -108,14 +114,19 @@ def with_benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10, blo
     found = docs
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block).collect()
-        found = _with_hits_of_block(found, [r.item_id for r in rows], item_patterns([r.text for r in rows], window),
-                                   again=block > 0)
+        shared = docs.sparkSession.sparkContext.broadcast(
+            ([r.item_id for r in rows], item_patterns([r.text for r in rows], window)))
+        found = _with_hits_of_block(found, shared, again=block > 0)
+        if n_blocks > 1:  # written down, so that this block's patterns can leave memory before the next block's come
+            path = f"{fresh_folder(docs.sparkSession, 'benchmark-hits')}/found"
+            found.write.parquet(path)
+            found = docs.sparkSession.read.parquet(path)
+            shared.destroy()
     return found.select("row", "n_words", "n_hit", "items")
 
 
-def _with_hits_of_block(docs: DataFrame, ids: list[str], patterns: list[Patterns], again: bool) -> DataFrame:
-    """Search for one block's patterns and add what earlier blocks hit: a bit for each word, and items."""
-    shared = docs.sparkSession.sparkContext.broadcast((ids, patterns))
+def _with_hits_of_block(docs: DataFrame, shared: Broadcast, again: bool) -> DataFrame:
+    """Search for one block's item ids and patterns and add what earlier blocks hit: a bit for each word, and items."""
 
     def search(texts: pa.Array, batch: pa.RecordBatch) -> list[pa.Array]:
         ids, patterns = shared.value
@@ -126,7 +137,7 @@ def _with_hits_of_block(docs: DataFrame, ids: list[str], patterns: list[Patterns
         for some in patterns:
             begin, item = some.search(hashes, words.first)
             np.add.at(change, begin, 1)
-            np.add.at(change, begin + some.words.shape[1], -1)
+            np.add.at(change, begin + some.length, -1)
             text = np.searchsorted(words.first, begin, "right") - 1
             for t, i in np.unique(np.stack([text, item]), axis=1).T.tolist():
                 items[t].add(ids[i])
