@@ -26,7 +26,7 @@ def number(cell: Column) -> Column:
     return F.when(text.rlike(rf"\A({NUMBER_PATTERN})\z"), F.regexp_replace(text, "[$,%]", "").try_cast(NUMBER))
 
 
-def _readable_lines(tables: MonitorTables, kind: Kind) -> DataFrame:
+def readable_lines(tables: MonitorTables, kind: Kind) -> DataFrame:
     refused = tables.assets.where(F.col("file_format") == "JSON").select("asset_id")
     return tables.figures(kind).join(refused, "asset_id", "left_anti")
 
@@ -37,7 +37,7 @@ def figure_cells(tables: MonitorTables) -> DataFrame:
     for kind in KINDS:
         figures = [c for c in kind.columns[1:] if c != "Note"]
         cells = F.explode(F.array(*(F.struct(F.lit(c).alias("figure"), F.col(c).alias("cell")) for c in figures)))
-        parts.append(_readable_lines(tables, kind).select(
+        parts.append(readable_lines(tables, kind).select(
             F.lit(kind.name).alias("kind"), "asset_id", F.col(kind.period_column).alias("Year"), "delivered_at",
             cells.alias("_c")))
     return reduce(DataFrame.unionByName, parts).where(F.trim("_c.cell") != "").select(
@@ -63,7 +63,7 @@ def loan_book_by_year(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for kind in (HOME, CAR):
         amounts = [number(F.col(c)) if c in kind.columns else none for c in ("Max", "Min")]
-        parts.append(_readable_lines(tables, kind).where(F.trim("Year").rlike(r"\A[0-9]{4}\z")).select(
+        parts.append(readable_lines(tables, kind).where(F.trim("Year").rlike(r"\A[0-9]{4}\z")).select(
             F.lit(kind.name).alias("kind"), F.trim("Year").try_cast("int").alias("year"), "asset_id",
             number(F.col("Count")).alias("loans"), amounts[0].alias("largest"), amounts[1].alias("smallest")))
     of_file = parts[0].unionByName(parts[1]).groupBy("kind", "year", "asset_id").agg(
@@ -76,25 +76,25 @@ def loan_book_by_year(spark: SparkSession, folder: str) -> DataFrame:
 # -- reference SQL -------------------------------------------------------------------------------------------------
 # Standard SQL over the same tables, registered as views under their table names.
 
-def _number_sql(c: str) -> str:
+def number_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({c}, ' '), '{NUMBER_PATTERN}') "
             f"THEN TRY_CAST(regexp_replace(trim({c}, ' '), '[$,%]', '', 'g') AS DECIMAL(24,6)) END")
 
 
-_READABLE_SQL = "asset_id NOT IN (SELECT asset_id FROM monitor_assets WHERE file_format = 'JSON')"
+READABLE_SQL = "asset_id NOT IN (SELECT asset_id FROM monitor_assets WHERE file_format = 'JSON')"
 
 NUMERIC_FIGURES_SQL = " UNION ALL ".join(f"""
 SELECT '{kind.name}' AS kind, asset_id, {kind.period_column} AS Year, '{c}' AS figure, {c} AS cell,
-       {_number_sql(c)} AS value, delivered_at
-FROM {kind.table} WHERE trim({c}, ' ') <> '' AND {_READABLE_SQL}"""
+       {number_sql(c)} AS value, delivered_at
+FROM {kind.table} WHERE trim({c}, ' ') <> '' AND {READABLE_SQL}"""
                                          for kind in KINDS for c in kind.columns[1:] if c != "Note")
 
 LOAN_BOOK_BY_YEAR_SQL = f"""
 SELECT kind, trim(Year, ' ')::INTEGER AS year, count(DISTINCT asset_id) AS files,
-       sum({_number_sql('Count')})::DECIMAL(34,6) AS loans, max({_number_sql('Max')}) AS largest,
-       min({_number_sql('Min')}) AS smallest
+       sum({number_sql('Count')})::DECIMAL(34,6) AS loans, max({number_sql('Max')}) AS largest,
+       min({number_sql('Min')}) AS smallest
 FROM (SELECT 'home' AS kind, asset_id, Year, Count, Max, Min FROM home_loan_figures
       UNION ALL SELECT 'car', asset_id, Year, Count, NULL, NULL FROM car_loan_figures)
-WHERE regexp_full_match(trim(Year, ' '), '[0-9]{{4}}') AND {_READABLE_SQL}
+WHERE regexp_full_match(trim(Year, ' '), '[0-9]{{4}}') AND {READABLE_SQL}
 GROUP BY kind, trim(Year, ' ')::INTEGER
 """
