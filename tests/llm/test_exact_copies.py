@@ -34,3 +34,9 @@ def test_rows_without_an_id_come_last(spark):
     df = spark.createDataFrame([(None, "a"), (5, "a"), (None, "b"), (7, "c"), (7, "c")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in exact_copies(df).collect())
     assert got == [(0, 0, 1, True), (0, 5, 2, False), (5, 5, 2, True), (7, 7, 2, True), (7, 7, 2, True)]
+
+
+def test_partitions_of_many_batches(spark):
+    df = spark.range(0, 25_000, 1, 1).selectExpr("id AS doc_id", "CAST(id % 12000 AS string) AS text")
+    got = exact_copies(df).selectExpr("count(*)", "count_if(kept)", "sum(group_size)", "count_if(keep_id = doc_id % 12000)").first()
+    assert tuple(got) == (25_000, 12_000, 1_000 * 9 + 11_000 * 4, 25_000)

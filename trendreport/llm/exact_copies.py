@@ -44,7 +44,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
         first = np.flatnonzero(new)
         sizes = np.add.reduceat(table["group_size"].to_numpy(), first)
-        merged = table.take(first).set_column(4, "group_size", pa.array(sizes)).combine_chunks().to_batches()[0]
+        merged = table.take(first).set_column(4, table.schema.field("group_size"), pa.array(sizes)).combine_chunks().to_batches()[0]
         yield merged.slice(0, merged.num_rows - 1)
         held = merged.slice(merged.num_rows - 1)
     if held is not None:
