@@ -37,3 +37,7 @@ def assert_whole(report: str, name: str, second_column: str) -> None:
 
 def test_car_loan_reports_hold_every_line(busy_tables):
     assert_whole(assets.asset_reports(busy_tables, CAR).first().report, "f1", "Count")
+
+
+def test_home_loan_reports_hold_every_line(busy_tables):
+    assert_whole(assets.asset_reports(busy_tables, HOME).first().report, "f0", "Count")
