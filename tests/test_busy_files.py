@@ -46,3 +46,7 @@ def test_home_loan_reports_hold_every_line(busy_tables):
 def test_a_refresh_rewrites_busy_files_whole(busy_tables, scratch):
     refreshed = copies.refresh_home_reports(busy_tables, copies.LAST_REFRESH, f"{scratch}/refreshed")
     assert_whole(refreshed.first().report, "f0", "Count")
+
+
+def test_pool_reports_hold_every_line(busy_tables):
+    assert_whole(assets.asset_reports(busy_tables, POOL).first().report, "f2", POOL.labels[1])
