@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendreport.functions.kinds import CAR, HOME, POOL
 from trendreport.plans import assets, copies
+from trendreport.sources.outputs import read_reports
 from trendreport.sources.tables import MonitorTables
 
 LINES = 100_001
@@ -50,3 +51,10 @@ def test_a_refresh_rewrites_busy_files_whole(busy_tables, scratch):
 
 def test_pool_reports_hold_every_line(busy_tables):
     assert_whole(assets.asset_reports(busy_tables, POOL).first().report, "f2", POOL.labels[1])
+
+
+def test_report_files_of_busy_files_are_whole(spark, busy_tables, scratch):
+    copies.write_asset_reports(assets.asset_reports(busy_tables, HOME), f"{scratch}/reports")
+    written = read_reports(spark, f"{scratch}/reports").first()
+    assert written.file_count == 1
+    assert_whole(written.line, "f0", "Count")
