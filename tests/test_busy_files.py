@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendreport.functions.kinds import CAR, HOME, POOL
-from trendreport.plans import assets, copies
+from trendreport.plans import assets, copies, runs
 from trendreport.sources.outputs import read_reports
 from trendreport.sources.tables import MonitorTables
 
@@ -58,3 +58,14 @@ def test_report_files_of_busy_files_are_whole(spark, busy_tables, scratch):
     written = read_reports(spark, f"{scratch}/reports").first()
     assert written.file_count == 1
     assert_whole(written.line, "f0", "Count")
+
+
+def test_runs_report_every_line_of_busy_files(spark, busy_tables):
+    request = [(1, dt.datetime(2026, 6, 1), "score", "2018", "/out", "/report", [1, 2, 0]),
+               (2, dt.datetime(2026, 4, 1), "score", "2018", "/out", "/report", [1])]
+    busy_tables.runs = spark.createDataFrame(request, "run_id long, requested_at timestamp_ntz, entry string, start_date string, "
+                                                      "output_dir string, output_url string, input_ids array<long>")
+    whole, before_delivery = runs.reports(busy_tables, runs.accepted_inputs(busy_tables), as_of=True).orderBy("run_id").collect()
+    for name, column in (("f1", "Count"), ("f2", POOL.labels[1]), ("f0", "Count")):
+        assert_whole(whole.report, name, column)
+    assert json.loads(before_delivery.report)["f1"] == []

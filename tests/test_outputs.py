@@ -14,7 +14,7 @@ from tests.made_up import RUNS, figure_lines, write_tables
 from trendreport.functions.kinds import BAND_LABELS, HOME
 from trendreport.functions.rows import ROWS, collect_rows
 from trendreport.operators.quality import section_sizes
-from trendreport.plans import assets, copies, run_files, runs
+from trendreport.plans import assets, busy_files, copies, run_files, runs
 from trendreport.sources import outputs
 from trendreport.sources.named_files import path_below, write_named_files
 from trendreport.sources.tables import load_tables
@@ -64,6 +64,15 @@ def test_runs_leave_their_files_at_their_own_names(spark, tables_folder, scratch
     assert len(_files(root, "version=*")) == 2 and len(_files(root, "version=*/hdfs/nn/out/r1/*")) == 2
 
 
+@pytest.mark.parametrize("as_of", [False, True])
+def test_reports_of_busy_files_are_the_same_text(spark, tables_folder, monkeypatch, as_of):
+    tables = load_tables(spark, tables_folder)
+    inputs = runs.accepted_inputs(tables)
+    plain = sorted(map(tuple, runs.reports(tables, inputs, as_of).select("run_id", "report").collect()))
+    monkeypatch.setattr(busy_files, "BUSY_LINES", 1)
+    assert plain and sorted(map(tuple, runs.reports(tables, inputs, as_of).select("run_id", "report").collect())) == plain
+
+
 def test_an_over_size_asset_stops_only_its_own_runs(spark, tables_folder, scratch):
     tables = load_tables(spark, tables_folder)
     sizes = {r.asset_id: r.kept_lines for r in section_sizes(tables.file_lines(HOME), "2018", 0).collect()}
