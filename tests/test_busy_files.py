@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendreport.functions.kinds import CAR, HOME, POOL
-from trendreport.plans import assets, copies, runs
+from trendreport.plans import assets, copies, run_files, runs
 from trendreport.sources.outputs import read_reports
 from trendreport.sources.tables import MonitorTables
 
@@ -60,12 +60,30 @@ def test_report_files_of_busy_files_are_whole(spark, busy_tables, scratch):
     assert_whole(written.line, "f0", "Count")
 
 
-def test_runs_report_every_line_of_busy_files(spark, busy_tables):
-    request = [(1, dt.datetime(2026, 6, 1), "score", "2018", "/out", "/report", [1, 2, 0]),
-               (2, dt.datetime(2026, 4, 1), "score", "2018", "/out", "/report", [1])]
-    busy_tables.runs = spark.createDataFrame(request, "run_id long, requested_at timestamp_ntz, entry string, start_date string, "
-                                                      "output_dir string, output_url string, input_ids array<long>")
-    whole, before_delivery = runs.reports(busy_tables, runs.accepted_inputs(busy_tables), as_of=True).orderBy("run_id").collect()
+@pytest.fixture()
+def busy_runs(spark, busy_tables):
+    """The same tables with three runs made up for the tests; the last one replaces the report of the first."""
+    requests = [(1, dt.datetime(2026, 6, 1), "score", "2018", "/out", "/report", [1, 2, 0]),
+                (2, dt.datetime(2026, 4, 1), "score", "2018", "/out", "/early", [1]),
+                (3, dt.datetime(2026, 7, 1), "metrics", "2018", "/out", "/report", [0])]
+    busy_tables.runs = spark.createDataFrame(requests, "run_id long, requested_at timestamp_ntz, entry string, start_date string, "
+                                                       "output_dir string, output_url string, input_ids array<long>")
+    return busy_tables
+
+
+def test_runs_report_every_line_of_busy_files(busy_runs):
+    whole, before_delivery, _ = runs.reports(busy_runs, runs.accepted_inputs(busy_runs), as_of=True).orderBy("run_id").collect()
     for name, column in (("f1", "Count"), ("f2", POOL.labels[1]), ("f0", "Count")):
         assert_whole(whole.report, name, column)
     assert json.loads(before_delivery.report)["f1"] == []
+
+
+def test_served_runs_leave_whole_reports_of_busy_files(spark, busy_runs, scratch):
+    served = {r.run_id: r.report for r in run_files.serve_runs(busy_runs, f"{scratch}/out").collect()}
+    assert_whole(served[1], "f2", POOL.labels[1])
+    standing = {r.key: r.line for r in read_reports(spark, f"{scratch}/out").collect()}
+    assert standing == {"2": served[2], "3": served[3]}
+    # The record has no reports in it, yet those that were replaced can still be read.
+    assert sum(len(r.value) for r in spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.record")
+               .text(f"{scratch}/out").collect()) < 2000
+    assert {r.run_id: r.report for r in run_files.recorded_reports(spark, f"{scratch}/out").collect()} == served
