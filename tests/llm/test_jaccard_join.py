@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.checks import grouped_by_hand
@@ -56,6 +58,16 @@ def test_rows_without_an_id_take_part_but_name_no_component(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_long_sets_are_stored_in_small_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "fresh_folder", lambda spark, purpose: f"{scratch}/{purpose}")
+    texts = spark.range(400, numPartitions=1).selectExpr(
+        "id AS doc_id", "concat_ws(' ', transform(sequence(1, 5000), i -> concat(id, 'x', i))) AS text")
+    assert jaccard_components(texts).where("component_id = doc_id AND n_shingles = 4998").count() == 400
+    files = [pq.ParquetFile(file).metadata for file in Path(scratch, "jaccard-join/sets").glob("*.parquet")]
+    sizes = [file.row_group(i).total_byte_size for file in files for i in range(file.num_row_groups)]
+    assert sum(sizes) > 15_000_000 and max(sizes) < 9_000_000
+
+
 def test_cost_sets_the_boundary():
     assert light_up_to({}, 90) == 0
     assert 10 <= light_up_to({n: 100 for n in range(1, 41)}, 90) < 30  # from 30 on, a set has thousands of subsets

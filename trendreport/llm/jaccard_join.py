@@ -40,6 +40,8 @@ MOST_LIGHT = 40
 _ENTRY_COST = 12
 # A bit for each of these slots says whether an odd number of a set's runs fall into it.
 _PARITY_BITS = 512
+# Parquet readers hold a row group at a time, and sets are long rows: with groups of this size tasks need little memory.
+_GROUP_BYTES = 4 << 20
 _SETS = "doc_id long, n_shingles long, digest binary, parity array<long>, shingles array<long>"
 
 
@@ -187,7 +189,7 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
     path = fresh_folder(spark, "jaccard-join")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{path}/{name}")
+        table.write.option("parquet.block.size", _GROUP_BYTES).parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -195,7 +197,8 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
     # One node for each different set: that of its first row.
     firsts = stored(sets.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")), "nodes")
+        F.min("node").alias("node"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
+        F.first("parity").alias("parity")), "nodes")
     light = light_up_to({row.n: row["count"] for row in firsts.where(F.col("n") <= MOST_LIGHT).groupBy("n").count().collect()},
                         percent)
     nodes = firsts.select("node")
@@ -226,7 +229,7 @@ def jaccard_components(docs: DataFrame, size: int = 3, percent: int = 90) -> Dat
         F.max(F.struct("met", "node", "place", "n")).alias("leader"))
     listed = stored(listed.drop("length").join(leaders.select("run", "leader"), "run"), "led-entries")
 
-    marks = sets.join(nodes, "node", "left_semi").select("node", F.struct("n_shingles", "parity").alias("mark"))
+    marks = firsts.select("node", F.struct(F.col("n").alias("n_shingles"), "parity").alias("mark"))
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         """Those of ``pairs(a, b)`` whose whole sets have enough in common; most others differ in too many parity bits."""
