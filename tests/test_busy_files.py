@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendreport.functions.kinds import CAR, HOME, POOL
 from trendreport.plans import assets, copies, run_files, runs
+from trendreport.plans.busy_files import REPORTS_PER_TASK
 from trendreport.sources.outputs import read_reports
 from trendreport.sources.tables import MonitorTables
 
@@ -87,3 +88,14 @@ def test_served_runs_leave_whole_reports_of_busy_files(spark, busy_runs, scratch
     assert sum(len(r.value) for r in spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.record")
                .text(f"{scratch}/out").collect()) < 2000
     assert {r.run_id: r.report for r in run_files.recorded_reports(spark, f"{scratch}/out").collect()} == served
+
+
+def test_long_reports_are_spread_over_tasks(spark, busy_tables):
+    busy_tables.runs = spark.range(120).select(
+        F.col("id").alias("run_id"), F.lit(dt.datetime(2026, 6, 1)).cast("timestamp_ntz").alias("requested_at"),
+        F.lit("score").alias("entry"), F.lit("2020").alias("start_date"), F.lit("/out").alias("output_dir"),
+        F.lit("/report").alias("output_url"), F.array(F.lit(1).cast("long")).alias("input_ids"))
+    whole = runs.reports(busy_tables, runs.accepted_inputs(busy_tables))
+    in_tasks = [r["count"] for r in whole.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == 120
+    assert max(in_tasks) <= 2 * REPORTS_PER_TASK
