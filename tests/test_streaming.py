@@ -13,7 +13,7 @@ from tests.made_up import figure_lines, split, write_assets, write_parts, write_
 from trendreport.functions.kinds import HOME
 from trendreport.functions.rows import ROWS
 from trendreport.operators import sections
-from trendreport.plans import assets, quality
+from trendreport.plans import assets, quality, run_files
 from trendreport.streaming import figures, runs
 
 
@@ -124,6 +124,16 @@ def test_a_run_is_served_once_wherever_the_service_stops(spark, scratch, monkeyp
     assert {r.run_id: r.folders for r in record}[12] == ["hdfs://nn/out/u/home.csv", "hdfs://nn/out/r3"]
 
 
+def test_the_record_is_read_from_its_own_folder(spark, scratch):
+    # Made up: a record, and a file of the same name among the copies, whose folders may be very many.
+    for folder, run_id in ((run_files.RECORD, 1), ("hdfs/nn/out", 2)):
+        os.makedirs(path := os.path.join(scratch, "outputs", "version=1", folder))
+        with open(os.path.join(path, "part-0.record"), "w") as file:
+            file.write(f'{{"run_id": {run_id}, "accepted": true}}')
+    assert [r.run_id for r in run_files.run_record(spark, f"{scratch}/outputs").collect()] == [1]
+    assert run_files.run_record(spark, f"{scratch}/nothing").collect() == []
+
+
 def test_an_alert_comes_once_and_tells_which_years(spark, scratch):
     at = lambda day: dt.datetime(2024, 1, day, 12, 0, 0, 5)
     line = lambda asset, day, year: {"asset_id": asset, "delivered_at": at(day), "Year": year, "Count": "1", "Note": None}
