@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,12 @@ def test_long_reports_are_spread_over_tasks(spark, busy_tables):
     in_tasks = [r["count"] for r in whole.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(in_tasks) == 120
     assert max(in_tasks) <= 2 * REPORTS_PER_TASK
+
+
+def test_reports_are_compared_without_storing_them(spark, busy_runs, scratch, monkeypatch):
+    monkeypatch.setattr(run_files, "load_tables", lambda *_: busy_runs)
+    monkeypatch.setattr(run_files, "fresh_folder", lambda _, purpose: f"{scratch}/{purpose}")
+    changes = {(r.section_key, r.change) for r in run_files.report_diffs(spark, "").collect()}
+    assert changes == {(key, "removed") for key in ("f1", "f1_count_x_year", "f2", "f2_line", "f2_vertical_bar")}
+    stored = [os.path.join(folder, name) for folder, _, names in os.walk(f"{scratch}/compared") for name in names]
+    assert 0 < sum(map(os.path.getsize, stored)) < 100_000
