@@ -180,3 +180,18 @@ def test_a_cell_with_a_line_break_comes_back_whole(spark, scratch):
     write_named_files(spark.createDataFrame(rows, "path string, cells array<string>, text string"), f"{scratch}/breaks")
     back = outputs.read_copies(spark, f"{scratch}/breaks", ["Year", "Note"])
     assert sorted((r.key, r.pos, r.Note) for r in back.collect()) == [("1", 0, "one\nnote"), ("1", 1, "plain")]
+
+
+def test_copies_of_the_same_lines_share_one_file(spark, tables_folder, scratch):
+    tables = load_tables(spark, tables_folder)
+    # Made-up requests: sixty runs copy the same file from the same start, each to its own folder, and one from another start.
+    tables.runs = tables.runs.where("run_id = 1").withColumn("run_id", F.explode(F.expr("sequence(1L, 61L)"))) \
+        .withColumn("output_dir", F.concat(F.lit("hdfs://nn/out/"), "run_id")).withColumn("input_ids", F.array(F.lit(1).cast("long"))) \
+        .withColumn("start_date", F.when(F.col("run_id") == 61, "2020").otherwise("2018"))
+    inputs = runs.accepted_inputs(tables)
+    for name, rows in (("own", run_files.own_copies(tables, inputs)), ("standing", run_files.standing_copies(tables, inputs))):
+        write_named_files(rows, f"{scratch}/{name}")
+        files = [f"{scratch}/{name}/{file}" for file in _names(f"{scratch}/{name}")]
+        texts = {open(file, encoding="utf-8").read() for file in files}
+        assert len(files) == 61 and len(texts) == 2 and all(text.startswith("Year,Count,Max,Min,Note\n2") for text in texts)
+        assert len({os.stat(file).st_ino for file in files}) == 2
