@@ -195,3 +195,14 @@ def test_copies_of_the_same_lines_share_one_file(spark, tables_folder, scratch):
         texts = {open(file, encoding="utf-8").read() for file in files}
         assert len(files) == 61 and len(texts) == 2 and all(text.startswith("Year,Count,Max,Min,Note\n2") for text in texts)
         assert len({os.stat(file).st_ino for file in files}) == 2
+
+
+def test_first_lines_are_read_from_the_named_files_alone(spark, scratch):
+    # Made up: a long file, a header alone, and a file that nobody asks for.
+    for name, text in (("a/part-1.csv", "Year,é\n" + "2020,1\n" * 10_000), ("b c/part-2.csv", "Year,Note\n"), ("b c/part-3.csv", "other\n")):
+        os.makedirs(os.path.dirname(path := f"{scratch}/files/{name}"), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(text)
+    wanted = spark.createDataFrame([(7, "a/part-1.csv"), (8, "b c/part-2.csv")], "id long, path string")
+    found = outputs.read_first_lines(wanted, f"{scratch}/files").orderBy("id").collect()
+    assert [(r.id, r.header, r.more) for r in found] == [(7, "Year,é", True), (8, "Year,Note", False)]
