@@ -91,6 +91,18 @@ def test_late_lines_in_delivery_order_match_the_batch_count(spark, scratch):
     assert len(_rows(want, *cols)) > 0
 
 
+def test_late_lines_of_all_tables_are_tracked_side_by_side(spark, scratch, monkeypatch):
+    folder, state, latest, written = _batch(spark, scratch, figure_lines(seed=21)), f"{scratch}/state", figures.latest, []
+
+    def reading(*args):
+        written.append({kind for kind in ("home", "car", "pool") if os.path.isdir(f"{state}/{kind}/changelog")})
+        return latest(*args)
+
+    monkeypatch.setattr(figures, "latest", reading)
+    assert figures.streaming_late_lines(spark, folder, state_folder=state).count() == quality.late_lines(spark, folder).count() > 0
+    assert written == [{"home", "car", "pool"}] * 3
+
+
 def test_a_table_of_several_part_files_streams_like_one_file(spark, scratch):
     batch = _batch(spark, scratch, figure_lines(seed=5))
     table = "home_loan_figures.parquet"

@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendreport.functions.kinds import BAND_LABELS, CAR, HOME, PERIOD, POOL, Kind
@@ -58,14 +59,18 @@ def figure_stream(spark: SparkSession, folder: str, kind: Kind, files_per_trigge
     return kind.as_file(lines, keep=("asset_id", "delivered_at"))
 
 
-def run_to_changelog(updates: DataFrame, changelog: str, checkpoint: str, output_mode: str = "update") -> None:
-    """Run a streaming query until its available input is processed, appending each batch's rows to ``changelog``."""
+def start_changelog(updates: DataFrame, changelog: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+    """Start a streaming query over its available input that appends each batch's rows to ``changelog``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(f"{changelog}/{BATCH}={batch_id}")
 
-    query = updates.writeStream.outputMode(output_mode).foreachBatch(write_batch) \
+    return updates.writeStream.outputMode(output_mode).foreachBatch(write_batch) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+
+
+def run_to_changelog(updates: DataFrame, changelog: str, checkpoint: str, output_mode: str = "update") -> None:
+    """Run a streaming query until its available input is processed, appending each batch's rows to ``changelog``."""
+    start_changelog(updates, changelog, checkpoint, output_mode).awaitTermination()
 
 
 def latest(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
@@ -185,8 +190,11 @@ def track_late_lines(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
     max_period, last_at, max_before_last, line_count, late_count, first_late_at = state.get if state.exists else (
         None, None, None, 0, 0, None)
     was_late = late_count > 0
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("delivered_at", kind="stable")
-    periods, at = lines["period"].tolist(), lines["delivered_at"].to_numpy()
+    # Most assets have few lines, so data frames are made only where one is returned.
+    parts = [(lines["delivered_at"].to_numpy(), lines["period"].to_numpy()) for lines in batches]
+    at, periods = (column[0] if len(column) == 1 else np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(at, kind="stable")
+    at, periods = at[order], periods[order].tolist()
     # Periods as numbers in text order; a missing one is below all.
     known = sorted({p for p in (*periods, max_period, max_before_last) if isinstance(p, str)})
     place = {p: i for i, p in enumerate(known)}
@@ -198,19 +206,19 @@ def track_late_lines(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
     if last_at is not None:
         before = np.where(at <= np.datetime64(last_at), place.get(max_before_last, -1), before)
     late = (codes >= 0) & (codes < before)
-    alert = pd.DataFrame({"late_years": [None], "newest_year": [None]})
+    late_years = newest_year = None
     if late.any():
         moment = at[late].min()
         now = late & (at == moment)
         if not was_late:
-            alert = pd.DataFrame({"late_years": [[known[i] for i in np.unique(codes[now])]], "newest_year": [known[before[now][0]]]})
+            late_years, newest_year = [known[i] for i in np.unique(codes[now])], known[before[now][0]]
             first_late_at = pd.Timestamp(moment).to_pydatetime()
-    line_count, late_count = line_count + len(lines), late_count + int(late.sum())
+    line_count, late_count = line_count + len(at), late_count + int(late.sum())
     name = lambda code: known[code] if code >= 0 else None
     state.update((name(so_far[-1]), pd.Timestamp(at[-1]).to_pydatetime(), name(before[-1]), line_count, late_count, first_late_at))
     if late_count > 0:
-        yield pd.DataFrame({"asset_id": [key[0]], "line_count": [line_count], "late_count": [late_count],
-                            "first_late_at": [first_late_at], "alert": [not was_late]}).join(alert)
+        yield pd.DataFrame({"asset_id": [key[0]], "line_count": [line_count], "late_count": [late_count], "first_late_at": [first_late_at],
+                            "alert": [not was_late], "late_years": [late_years], "newest_year": [newest_year]})
 
 
 def track_lines(lines: DataFrame) -> DataFrame:
@@ -231,15 +239,21 @@ def streaming_late_lines(spark: SparkSession, folder: str, files_per_trigger: in
 
     ``patterns`` maps a kind's name to the pattern of its files; ``state_folder`` keeps the streams resumable.
     """
-    parts = []
-    for kind in (HOME, CAR, POOL):
-        base = f"{state_folder}/{kind.name}" if state_folder else None
-        changelog, checkpoint = _stream_folders(spark, f"{kind.name}_late_stream", base)
-        pattern = (patterns or {}).get(kind.name)
-        run_to_changelog(track_lines(figure_stream(spark, folder, kind, files_per_trigger, pattern)), changelog, checkpoint)
-        current = latest(spark, changelog, ["asset_id"])
-        parts.append(current.select(F.lit(kind.name).alias("kind"), "asset_id", "line_count", "late_count",
-                                    "first_late_at"))
+    changelogs, queries = {}, []
+    try:
+        # The streams run side by side, so none waits for the busiest asset of another.
+        for kind in (HOME, CAR, POOL):
+            base = f"{state_folder}/{kind.name}" if state_folder else None
+            changelogs[kind.name], checkpoint = _stream_folders(spark, f"{kind.name}_late_stream", base)
+            lines = figure_stream(spark, folder, kind, files_per_trigger, (patterns or {}).get(kind.name))
+            queries.append(start_changelog(track_lines(lines), changelogs[kind.name], checkpoint))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    parts = [latest(spark, changelog, ["asset_id"]).select(F.lit(name).alias("kind"), "asset_id", "line_count", "late_count", "first_late_at")
+             for name, changelog in changelogs.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
